@@ -89,22 +89,25 @@ def lorenz_curve(active: DataFrame) -> DataFrame:
     )
 
 
-CORRELATION_MEASURES = [
-    ("log_se_start", F.log10(F.greatest(F.col("se_start"), F.lit(1.0)))),
-    ("log_se_gain", F.log10(F.greatest(F.col("se_gain"), F.lit(1.0)))),
-    ("se_gain_pct", F.col("se_gain_pct")),
-    ("prestiges_gain", F.col("prestiges_gain").cast("double")),
-    ("eb_gain_pct", F.col("eb_gain_pct")),
-    ("te_gain", F.col("te_gain").cast("double")),
-    ("mer_gain", F.col("mer_gain")),
-    ("role_advance", F.col("role_advance").cast("double")),
-]
+def correlation_measures() -> list[tuple[str, Column]]:
+    """The eight growth measures correlated with each other, in matrix order."""
+    return [
+        ("log_se_start", F.log10(F.greatest(F.col("se_start"), F.lit(1.0)))),
+        ("log_se_gain", F.log10(F.greatest(F.col("se_gain"), F.lit(1.0)))),
+        ("se_gain_pct", F.col("se_gain_pct")),
+        ("prestiges_gain", F.col("prestiges_gain").cast("double")),
+        ("eb_gain_pct", F.col("eb_gain_pct")),
+        ("te_gain", F.col("te_gain").cast("double")),
+        ("mer_gain", F.col("mer_gain")),
+        ("role_advance", F.col("role_advance").cast("double")),
+    ]
 
 
 def correlation_matrix(competitors: DataFrame) -> DataFrame:
     """8 x 8 Pearson matrix in one aggregate: covariance over the two deviations."""
-    names = [n for n, _ in CORRELATION_MEASURES]
-    m = competitors.select(*[e.alias(n) for n, e in CORRELATION_MEASURES])
+    measures = correlation_measures()
+    names = [n for n, _ in measures]
+    m = competitors.select(*[e.alias(n) for n, e in measures])
     aggs = [F.stddev_samp(n).alias(f"sd_{n}") for n in names]
     aggs += [F.covar_samp(a, b).alias(f"cv_{a}__{b}") for a, b in combinations(names, 2)]
     stats = m.agg(*aggs)

@@ -389,3 +389,8 @@ def leaderboard_sort(spark: SparkSession, folder: str, sort_by: str = "score", d
                      as_of: datetime = S.final_as_of) -> DataFrame:
     """The board ordered by a chosen column, missing values last."""
     return boards.leaderboard_sort(Competition.from_folder(spark, folder, as_of).phase_board(), sort_by, descending)
+
+
+def display_board(spark: SparkSession, folder: str, as_of: datetime = S.final_as_of) -> DataFrame:
+    """The phase board formatted for display: magnitudes, percentages and sign classes."""
+    return boards.display_board(Competition.from_folder(spark, folder, as_of).phase_board())
