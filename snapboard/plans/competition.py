@@ -1,9 +1,12 @@
 """One competition's shared plan: baseline, end state, scores, matches, boards.
 
 ``Competition`` binds the general operators to the stored tables and a clock.
-Each derived DataFrame is built once per object; the scored board, which
-many reports read several times, is persisted so every report and every
-ranking pass reuses it instead of re-reading the history.
+Each derived DataFrame is built once per object. The shared intermediates
+(scores, matches, boards, standings, score history, filled members) are
+checkpointed into the session's shared checkpoint folder: every report that
+reads them starts from the stored rows instead of re-reading the history,
+the plans of later steps stay small, and a lost executor recomputes nothing
+upstream of a checkpoint.
 """
 
 from __future__ import annotations
@@ -11,13 +14,12 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapboard.functions.tiers import major_name, major_order, tier_index, tier_label
 from snapboard.operators import guilds, matching, scoring, series, snapshots
-from snapboard.session import use_utc
+from snapboard.session import checkpoint_root, use_utc
 from snapboard.settings import DEFAULT_SETTINGS, Settings
 from snapboard.sources import tables
 
@@ -31,7 +33,7 @@ class Competition:
         registrations: DataFrame,
         as_of: datetime | None = None,
         settings: Settings = DEFAULT_SETTINGS,
-        persist: bool = True,
+        checkpoint: bool = True,
         baseline: DataFrame | None = None,
     ) -> None:
         if baseline is not None:
@@ -40,7 +42,7 @@ class Competition:
         self.registrations = registrations
         self.settings = settings
         self.as_of = as_of or settings.final_as_of
-        self._persist = persist
+        self._checkpoint = checkpoint
         self._held: list[DataFrame] = []
 
     @classmethod
@@ -50,16 +52,14 @@ class Competition:
         return cls(tables.poll_history(spark, folder), tables.registrations(spark, folder), as_of, settings)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self._persist:
+        if not self._checkpoint:
             return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(df)
-        return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     def release(self) -> None:
-        """Drop every persisted frame of this competition."""
-        for df in self._held:
-            df.unpersist()
+        """Kept for callers that end a competition's work; checkpoints are files
+        the session's cleaner removes with the rest of its checkpoint data."""
         self._held.clear()
 
     # snapshots -------------------------------------------------------------
@@ -100,7 +100,7 @@ class Competition:
 
     # series ------------------------------------------------------------------
     def score_history(self, round_factor: bool = True) -> DataFrame:
-        """Score history of baseline accounts over the event polls (persisted per form)."""
+        """Score history of baseline accounts over the event polls (checkpointed per form)."""
         key = f"_score_history_{round_factor}"
         if key not in self.__dict__:
             self.__dict__[key] = self._keep(

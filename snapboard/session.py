@@ -15,10 +15,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Plans that reuse persisted boards embed the cached plan in their text form;
+# a bound keeps the driver's plan strings (logs, explain) small.
+PLAN_STRING_LIMIT = "1000000"
+
+
 def use_utc(spark: SparkSession) -> None:
-    """All stored instants are UTC; make formatting and truncation agree."""
+    """All stored instants are UTC; make formatting and truncation agree.
+
+    Also bounds the length of plan strings when the session leaves it open.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    limit = spark.conf.get("spark.sql.maxPlanStringLength", None)
+    if limit is None or int(limit.rstrip("bBkKmMgG") or 0) > int(PLAN_STRING_LIMIT):
+        spark.conf.set("spark.sql.maxPlanStringLength", PLAN_STRING_LIMIT)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
