@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from snapboard.operators import snapshots, stats
 from snapboard.plans import queries
 from snapboard.plans.competition import Competition
-from snapboard.session import run_folder, use_utc
+from snapboard.session import checkpoint_root, run_folder, use_utc
 from snapboard.settings import DEFAULT_SETTINGS, utc
 from snapboard.sources import feed, forms, store, tables
 
@@ -58,11 +58,13 @@ def ingest_feed(records: DataFrame, root: str) -> DataFrame:
     Returns the stored history.
     """
     spark = records.sparkSession
-    parsed = feed.parse_feed(records)
+    checkpoint_root(spark)
+    # parse once: the quarantine, the ranking and both writes read these rows
+    parsed = feed.parse_feed(records).checkpoint(eager=True)
     (parsed.where(~F.col("valid")).select("fetch_id", "fetched_at", "position", "reason")
      .write.mode("overwrite").parquet(f"{root}/quarantine"))
     valid = parsed.where(F.col("valid"))
-    ranked = feed.snapshot_dedupe(feed.feed_rank(feed.latest_fetch_per_minute(valid)))
+    ranked = feed.snapshot_dedupe(feed.feed_rank(feed.latest_fetch_per_minute(valid))).checkpoint(eager=True)
     ranked.where(~F.col("kept")).drop("kept").write.mode("overwrite").parquet(f"{root}/duplicates")
     store.write_history(ranked.where(F.col("kept")), f"{root}/history")
     return store.read_history(spark, f"{root}/history")

@@ -25,12 +25,14 @@ def poll_minute(ts: str = "timestamp"):
 def write_history(rows: DataFrame, path: str) -> None:
     """Replace every poll minute present in ``rows`` with those rows.
 
-    Rows are grouped by minute inside each task, so each task writes one
-    file per minute it holds; no task has to hold a whole poll.
+    Rows are range-partitioned on (minute, owner): each task holds a
+    contiguous run of few minutes, so it writes few files, and a poll too
+    big for one task is split across several by owner.
     """
     (
         rows.select(*SNAPSHOT_COLUMNS)
         .withColumn(POLL_MINUTE, poll_minute())
+        .repartitionByRange(POLL_MINUTE, "discord_id")
         .sortWithinPartitions(POLL_MINUTE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
