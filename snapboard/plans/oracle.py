@@ -396,6 +396,130 @@ FROM active, q WHERE prestiges_gain <= threshold
 ORDER BY value DESC, discord_id, ei_name, guild LIMIT 1
 """
 
+_FORWARD_FILL = f"""
+hist_guild AS (
+  SELECT h.*, coalesce(o.guild, '') AS guild
+  FROM score_history h LEFT JOIN open_board o ON h.discord_id = o.discord_id AND h.ei_name = o.ei_name
+),
+series_members AS (
+  SELECT *, {_guild_key('guild')} AS guild_key FROM hist_guild WHERE {_guild_key('guild')} <> ''
+),
+guild_polls AS (SELECT DISTINCT guild_key, timestamp FROM series_members),
+first_seen AS (
+  SELECT guild_key, discord_id, ei_name, min(timestamp) AS first_ts
+  FROM series_members GROUP BY guild_key, discord_id, ei_name
+),
+fill_grid AS (
+  SELECT p.guild_key, p.timestamp, f.discord_id, f.ei_name
+  FROM guild_polls p JOIN first_seen f ON p.guild_key = f.guild_key AND p.timestamp >= f.first_ts
+),
+filled AS (
+  SELECT g.guild_key, g.timestamp, g.discord_id, g.ei_name,
+    m.se_gain, m.eb_gain, m.prestiges, m.score, m.timestamp = g.timestamp AS observed
+  FROM fill_grid g ASOF JOIN series_members m
+    ON g.guild_key = m.guild_key AND g.discord_id = m.discord_id AND g.ei_name = m.ei_name
+   AND g.timestamp >= m.timestamp
+),
+guild_series AS (
+  SELECT guild_key, timestamp, sum(se_gain) AS se_gain, sum(eb_gain) AS eb_gain, count(*) AS members,
+    CAST(greatest(CASE WHEN count(*) FILTER (WHERE score > 0) = 0 THEN count(*)
+                       ELSE count(*) FILTER (WHERE score > 0) END, 1) AS BIGINT) AS n,
+    sum(coalesce(score, 0)) AS sum_score, CAST(sum(prestiges) AS BIGINT) AS prestiges
+  FROM filled GROUP BY guild_key, timestamp
+),
+guild_series_scored AS (
+  SELECT *, CAST(round_even(sum_score / pow(n, 0.5), 0) AS BIGINT) AS score FROM guild_series
+)"""
+
+_SERIES_BASE = "WITH " + _BOARD_CTES + "," + _GUILD_MEMBERS + "," + _SCORE_HISTORY + "," + _FORWARD_FILL
+
+MEMBER_FORWARD_FILL_SQL = _SERIES_BASE + """
+SELECT guild_key, timestamp, discord_id, ei_name, se_gain, eb_gain, prestiges, score, observed FROM filled
+"""
+
+GUILD_SERIES_SQL = _SERIES_BASE + """
+SELECT guild_key, timestamp, se_gain, eb_gain, members, n, score FROM guild_series_scored
+"""
+
+
+def _race(value: str) -> str:
+    return _SERIES_BASE + f"""
+, axis AS (SELECT DISTINCT timestamp FROM score_history),
+race_guilds AS (
+  SELECT DISTINCT g.guild_key, s.rank AS guild_rank FROM guild_series g JOIN standings s USING (guild_key)
+),
+race_grid AS (SELECT r.guild_key, r.guild_rank, a.timestamp FROM race_guilds r, axis a)
+SELECT r.guild_key, r.guild_rank, r.timestamp, CAST(coalesce(g.{value}, 0) AS BIGINT) AS {value}
+FROM race_grid r ASOF LEFT JOIN guild_series_scored g
+  ON r.guild_key = g.guild_key AND r.timestamp >= g.timestamp
+"""
+
+
+GUILD_SCORE_RACE_SQL = _race("score")
+GUILD_PRESTIGE_RACE_SQL = _race("prestiges")
+
+# the recap race scores members with the unrounded handicap
+FINAL_SCORE_RACE_SQL = _SERIES_BASE.replace(
+    "round_even(pow(max_eb / avg_eb, 0.235) * 1000, 0) / 1000 END) / 1e18",
+    "pow(max_eb / avg_eb, 0.235) END) / 1e18",
+) + """
+SELECT g.guild_key, s.rank AS guild_rank, g.timestamp, g.score
+FROM guild_series_scored g JOIN standings s USING (guild_key)
+"""
+
+PRE_EVENT_BOARD_SQL = """
+WITH latest AS (
+  SELECT * FROM poll_history
+  WHERE timestamp = (SELECT max(timestamp) FROM poll_history
+                     WHERE timestamp <= TIMESTAMPTZ '2026-07-15 12:00:00+00')
+)
+SELECT CAST(row_number() OVER (ORDER BY soul_eggs DESC, discord_id, ei_name) AS INTEGER) AS rank,
+  discord_id, ei_name, discord_name,
+  NULL::DOUBLE AS se_start, soul_eggs AS se_end, NULL::DOUBLE AS se_gain,
+  NULL::DOUBLE AS eb_start, earnings_bonus AS eb_end, NULL::DOUBLE AS eb_gain,
+  NULL::INTEGER AS pe_start, prophecy_eggs AS pe_end, NULL::INTEGER AS pe_gain,
+  NULL::INTEGER AS te_start, truth_eggs AS te_end, NULL::INTEGER AS te_gain,
+  NULL::DOUBLE AS mer_start, mer AS mer_end, NULL::DOUBLE AS mer_gain,
+  NULL::INTEGER AS prestiges_start, num_prestiges AS prestiges_end, NULL::INTEGER AS prestiges_gain,
+  NULL::DOUBLE AS se_gain_pct, NULL::DOUBLE AS eb_gain_pct, NULL::DOUBLE AS fair_factor,
+  NULL::BIGINT AS score
+FROM latest
+"""
+
+# at the default clock (after the end) the phase board is the open board
+PHASE_BOARD_SQL = OPEN_BOARD_SQL
+
+LEADERBOARD_SEARCH_SQL = "WITH " + _BOARD_CTES + """
+SELECT * FROM open_board
+WHERE contains(lower(concat_ws(' ', nullif(ei_name, ''), nullif(discord_name, ''), nullif(guild, ''))), 'ro')
+"""
+
+LEADERBOARD_SORT_SQL = "WITH " + _BOARD_CTES + """
+SELECT *, CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, rank) AS INTEGER) AS pos FROM open_board
+"""
+
+_MOVE_ARROW = "CASE WHEN {b} > {a} THEN '↗' WHEN {b} < {a} THEN '↘' ELSE '→' END"
+
+
+def _short_se(v: str) -> str:
+    return (f"CASE WHEN {v} >= 1e21 THEN printf('%.2f', round_even({v} / 1e21 * 100, 0) / 100) || 's' "
+            f"ELSE CAST(trunc({v} / 1e18) AS BIGINT)::VARCHAR || 'Q' END")
+
+
+DISPLAY_GAINS_SQL = _with(_WINDOW_GAINS) + f""",
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY se_gain DESC, discord_id, ei_name) AS INTEGER) AS pos, *
+  FROM window_gains WHERE se_gain >= 1e18 ORDER BY pos LIMIT 50
+)
+SELECT pos, discord_name, ei_name, {_short_se('se_start')} AS se_start, {_short_se('se_end')} AS se_end,
+  {_short_se('se_gain')} AS se_gain,
+  rank_start::VARCHAR || ' ' || ({_MOVE_ARROW.format(a='rank_end', b='rank_start')}) || ' ' || rank_end::VARCHAR
+    AS rank_move,
+  printf('%.3f', round_even(mer_start * 1000, 0) / 1000) || ' ' || ({_MOVE_ARROW.format(a='mer_start', b='mer_end')})
+    || ' ' || printf('%.3f', round_even(mer_end * 1000, 0) / 1000) AS mer_move
+FROM top
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
     "snapshot_as_of": SNAPSHOT_AS_OF_SQL,
@@ -434,4 +558,14 @@ ORACLE_SQL: dict[str, str] = {
     "top_te_gain": TOP_TE_GAIN_SQL,
     "top_growth_pct": TOP_GROWTH_PCT_SQL,
     "hidden_gem": HIDDEN_GEM_SQL,
+    "member_forward_fill": MEMBER_FORWARD_FILL_SQL,
+    "guild_series": GUILD_SERIES_SQL,
+    "guild_score_race": GUILD_SCORE_RACE_SQL,
+    "guild_prestige_race": GUILD_PRESTIGE_RACE_SQL,
+    "final_score_race": FINAL_SCORE_RACE_SQL,
+    "pre_event_board": PRE_EVENT_BOARD_SQL,
+    "phase_board": PHASE_BOARD_SQL,
+    "leaderboard_search": LEADERBOARD_SEARCH_SQL,
+    "leaderboard_sort": LEADERBOARD_SORT_SQL,
+    "display_gains": DISPLAY_GAINS_SQL,
 }
