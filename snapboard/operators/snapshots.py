@@ -69,16 +69,17 @@ def latest_snapshot(history: DataFrame, as_of: datetime, with_pos: bool = False)
 def snapshot_as_of(history: DataFrame, instant: datetime) -> DataFrame:
     """Latest row per account at or before ``instant``, however old.
 
-    ``row_number() = 1`` per account plans as a partial group limit before the
-    shuffle, so at most one row per account and map task crosses the network.
+    One hash aggregate per account keeps the row with the greatest
+    timestamp (``max_by``), combined map-side, so at most one row per
+    account and map task crosses the network and no sort is needed.
     """
-    w = Window.partitionBy(*KEY).orderBy(F.col("timestamp").desc())
-    return (
+    cols = [c for c in history.columns if c not in KEY]
+    latest = (
         history.where(F.col("timestamp") <= _ts(instant))
-        .withColumn("__n", F.row_number().over(w))
-        .where(F.col("__n") == 1)
-        .drop("__n")
+        .groupBy(*KEY)
+        .agg(F.max_by(F.struct(*cols), F.col("timestamp")).alias("__row"))
     )
+    return latest.select(*[F.col(c) if c in KEY else F.col(f"__row.{c}").alias(c) for c in history.columns])
 
 
 def baseline_selection(history: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

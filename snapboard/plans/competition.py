@@ -3,7 +3,8 @@
 ``Competition`` binds the general operators to the stored tables and a clock.
 Each derived DataFrame is built once per object. The shared intermediates
 (scores, matches, boards, standings, score history, filled members) are
-checkpointed into the session's shared checkpoint folder: every report that
+written as tables into a run folder under the session's shared checkpoint
+folder: every report that
 reads them starts from the stored rows instead of re-reading the history,
 the plans of later steps stay small, and a lost executor recomputes nothing
 upstream of a checkpoint.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snapboard.functions.tiers import major_name, major_order, tier_index, tier_label
 from snapboard.operators import guilds, matching, scoring, series, snapshots
-from snapboard.session import checkpoint_root, use_utc
+from snapboard.session import run_folder, use_utc
 from snapboard.settings import DEFAULT_SETTINGS, Settings
 from snapboard.sources import tables
 
@@ -44,6 +45,7 @@ class Competition:
         self.as_of = as_of or settings.final_as_of
         self._checkpoint = checkpoint
         self._held: list[DataFrame] = []
+        self._folder: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: datetime | None = None,
@@ -52,14 +54,25 @@ class Competition:
         return cls(tables.poll_history(spark, folder), tables.registrations(spark, folder), as_of, settings)
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a table in this competition's run folder and read it back.
+
+        The table lives under the session's shared checkpoint folder, so the
+        lineage is cut (a lost executor re-reads it instead of recomputing
+        the history joins) and later plans see its real size.
+        """
         if not self._checkpoint:
             return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        spark = df.sparkSession
+        if self._folder is None:
+            self._folder = run_folder(spark, "competition")
+        path = f"{self._folder}/t{len(self._held)}"
+        df.write.mode("errorifexists").parquet(path)
+        kept = spark.read.parquet(path)
+        self._held.append(kept)
+        return kept
 
     def release(self) -> None:
-        """Kept for callers that end a competition's work; checkpoints are files
-        the session's cleaner removes with the rest of its checkpoint data."""
+        """Forget the kept tables; the run folder stays with the session's checkpoints."""
         self._held.clear()
 
     # snapshots -------------------------------------------------------------

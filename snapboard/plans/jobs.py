@@ -8,6 +8,7 @@ read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,15 +171,24 @@ def recap_reports(comp: Competition) -> dict[str, DataFrame]:
     }
 
 
-def export_reports(comp: Competition, root: str) -> list[tuple[str, int]]:
-    """Write each non-empty report as its own dataset; returns (report, rows)."""
-    written = []
-    for name, df in recap_reports(comp).items():
+def export_reports(comp: Competition, root: str, parallel: int = 4) -> list[tuple[str, int]]:
+    """Write each non-empty report as its own dataset; returns (report, rows).
+
+    The reports are independent small jobs over the same stored scores, so
+    up to ``parallel`` of them are submitted at once from driver threads;
+    Spark runs their tasks side by side.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         rows = df.count()
         if rows:
             df.write.mode("overwrite").parquet(f"{root}/{name}")
-            written.append((name, rows))
-    return written
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(write, recap_reports(comp).items()))
+    return [(name, rows) for name, rows in results if rows]
 
 
 def final_recap_export(spark: SparkSession, folder: str) -> DataFrame:
