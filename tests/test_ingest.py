@@ -190,3 +190,41 @@ def test_form_mapping_fails_without_a_required_question():
         "discord_id": "Your Discord ID", "ei_name": "Egg Inc name", "guild": "Guild?",
         "discord_name": "Discord name",
     }
+
+
+def test_poll_rank_and_snapshot_dedupe(spark, feed):
+    folder, raw = feed
+    valid = raw[raw["reason"].isna()].copy()
+    for _, c, _ in FIELDS:
+        valid[c] = [f[c] for f in valid["fields"]]
+    valid = valid.sort_values(["fetch_id", "soul_eggs", "position"], ascending=[True, False, True])
+    valid["rank"] = valid.groupby("fetch_id").cumcount() + 1
+    ranks = jobs.poll_rank(spark, folder).toPandas()
+    m = ranks.merge(valid[["fetch_id", "position", "rank"]], on=["fetch_id", "position"], suffixes=("", "_w"))
+    assert len(m) == len(valid) == len(ranks)
+    assert (m["rank"] == m["rank_w"]).all()
+    first = valid.groupby(["fetch_id", "discord_id", "ei_name"])["rank"].transform("min")
+    valid["kept"] = valid["rank"] == first
+    dedup = jobs.snapshot_dedupe(spark, folder).toPandas()
+    m = dedup.merge(valid[["fetch_id", "position", "kept"]], on=["fetch_id", "position"], suffixes=("", "_w"))
+    assert len(m) == len(valid)
+    assert (m["kept"] == m["kept_w"]).all()
+
+
+def test_baseline_is_written_once(spark, data_root, tmp_path):
+    from snapboard.operators.snapshots import baseline_selection
+    from snapboard.sources import store, tables
+
+    history = tables.poll_history(spark, f"{data_root}/sf0.01")
+    path = str(tmp_path / "baseline")
+    first = baseline_selection(history)
+    store.freeze_baseline(first, path)
+    stored = store.read_baseline(spark, path).count()
+    assert stored == first.count() > 0
+    # a later run with a different selection leaves the stored baseline alone
+    store.freeze_baseline(history.limit(3), path)
+    assert store.read_baseline(spark, path).count() == stored
+    # an empty selection never writes
+    empty = str(tmp_path / "empty")
+    store.freeze_baseline(first.where("false"), empty)
+    assert not store.exists(spark, f"{empty}/_SUCCESS")
