@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from snapboard.operators import snapshots, stats
 from snapboard.plans import queries
 from snapboard.plans.competition import Competition
-from snapboard.session import checkpoint_root, run_folder, use_utc
+from snapboard.session import run_folder, stored, use_utc
 from snapboard.settings import DEFAULT_SETTINGS, utc
 from snapboard.sources import feed, forms, store, tables
 
@@ -39,12 +39,12 @@ def ingest_feed_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def poll_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rank of every valid record within its fetch, before dedupe."""
-    return feed.poll_rank(feed.parse_feed(_records(spark, folder)))
+    return feed.poll_rank(stored(feed.parse_feed(_records(spark, folder)), "poll_rank"))
 
 
 def snapshot_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid record with ``kept``: the lowest-ranked row per (fetch, account)."""
-    valid = feed.parse_feed(_records(spark, folder)).where(F.col("valid"))
+    valid = stored(feed.parse_feed(_records(spark, folder)).where(F.col("valid")), "snapshot_dedupe")
     ranked = feed.feed_rank(valid)
     return feed.snapshot_dedupe(ranked).select(
         "fetch_id", "position", "discord_id", "ei_name", "rank", "soul_eggs", "kept"
@@ -59,13 +59,12 @@ def ingest_feed(records: DataFrame, root: str) -> DataFrame:
     Returns the stored history.
     """
     spark = records.sparkSession
-    checkpoint_root(spark)
     # parse once: the quarantine, the ranking and both writes read these rows
-    parsed = feed.parse_feed(records).checkpoint(eager=True)
+    parsed = stored(feed.parse_feed(records), "feed_parsed")
     (parsed.where(~F.col("valid")).select("fetch_id", "fetched_at", "position", "reason")
      .write.mode("overwrite").parquet(f"{root}/quarantine"))
     valid = parsed.where(F.col("valid"))
-    ranked = feed.snapshot_dedupe(feed.feed_rank(feed.latest_fetch_per_minute(valid))).checkpoint(eager=True)
+    ranked = stored(feed.snapshot_dedupe(feed.feed_rank(feed.latest_fetch_per_minute(valid))), "feed_ranked")
     ranked.where(~F.col("kept")).drop("kept").write.mode("overwrite").parquet(f"{root}/duplicates")
     store.write_history(ranked.where(F.col("kept")), f"{root}/history")
     return store.read_history(spark, f"{root}/history")

@@ -61,3 +61,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stored(df, job: str):
+    """Write ``df`` as Parquet in a new run folder for ``job`` and read it back.
+
+    Cuts the lineage of a step that several later passes read (each pass
+    starts from the written rows instead of recomputing them), and gives
+    the optimizer the real size of the result.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/rows"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
