@@ -31,6 +31,8 @@ from snapboard.session import stored
 LENGTH, GRAM = 50, 16
 #: Bytes whose suffixes are sorted at a time, and ids that may go to every task.
 SORTED_BYTES, BROADCAST_IDS = 4 << 20, 1 << 21
+#: A stretch is one number: its first start, then so many bits for its number of starts. Both fit any text of 2 GB.
+COUNT_BITS = 31
 
 
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -132,37 +134,49 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield sort(pa.Table.from_batches(waiting))
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, end): the bytes of ``texts`` (doc_id, text) found in an earlier one; spans may overlap."""
+def _names(data: np.ndarray, at: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """The names of stretches of one text, from where they start and their numbers of starts."""
+    grams = hash_bytes(data, GRAM)
+    borders = np.stack([at, np.minimum(at + count + length - GRAM, len(grams) - 1)], axis=1).ravel()
+    # the second border of each pair is its end, or for a text's last stretch its last gram
+    return np.minimum(np.minimum.reduceat(grams, borders)[::2], grams[at + count - 1 + length - GRAM]).view(np.int64)
+
+
+def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, end): the bytes of ``texts`` (doc_id, text) found in an earlier one; spans may overlap.
+
+    ``documents`` has at least the same rows. The passages are cut from it and not from ``texts``, so that a
+    later join of ``documents`` by doc_id can use the same shuffle.
+    """
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column("text")):
                 row, name, at, count = stretches(data, bounds, length)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(first + row)), pa.array(name), pa.array(at), pa.array(count)], ["doc_id", "name", "at", "count"]
-                )
+                ids = batch.column("doc_id").take(pa.array(first + row))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(name), pa.array(at << COUNT_BITS | count)], ["doc_id", "name", "stretch"])
 
     same = Window.partitionBy("name")
     shared = (
-        texts.mapInArrow(named, "doc_id long, name long, at long, count long")
-        .select("*", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most")).where("least < most")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("at", "count", "name")).alias("shared"))
+        texts.mapInArrow(named, "doc_id long, name long, stretch long")
+        .select("doc_id", "stretch", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most")).where("least < most")
+        .groupBy("doc_id").agg(F.collect_list("stretch").alias("shared"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column("text")):
-                parts = batch.column("shared")[i].values
-                at, count, name = (parts.field(k).to_numpy() for k in range(3))
+                shared = batch.column("shared")[i].values.to_numpy()
+                at, count = shared >> COUNT_BITS, shared & ((1 << COUNT_BITS) - 1)
                 data = np.frombuffer(text.as_buffer(), np.uint8)
+                name = _names(data, at, count, length)
                 sizes = count + length - 1
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 piece = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data[_ranges(at, sizes)])])
                 ids = pa.array(np.full(len(at), batch.column("doc_id")[i].as_py()))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(name), pa.array(at), piece], ["doc_id", "name", "at", "piece"])
 
-    pieces = texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(cut, "doc_id long, name long, at long, piece binary")
+    pieces = documents.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(cut, "doc_id long, name long, at long, piece binary")
     return pieces.repartition("name").sortWithinPartitions("name").mapInArrow(lambda batches: _repeats(batches, length), "doc_id long, start long, end long")
 
 
@@ -178,11 +192,14 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
     first = stored(digest.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-copies")
     copies = stored(digest.join(first, ["a", "b"]).where("doc_id > first_id").select("doc_id").distinct(), "text-copies")
     gone = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
-    spans = repeated_spans(texts.join(gone, "doc_id", "left_anti"), length)
+    named = documents.where(F.col("doc_id").isNotNull())
+    spans = repeated_spans(named, texts.join(gone, "doc_id", "left_anti"), length)
     # a copy is repeated from its first byte to its last
     every = spans.union(copies.select("doc_id", F.lit(0).cast("long"), F.lit((1 << 31) - 1).cast("long")))
     found = every.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    joined = documents.join(found, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "spans")
+    joined = named.join(found, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "spans").union(
+        documents.where(F.col("doc_id").isNull()).withColumn("spans", F.lit(None))
+    )
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
