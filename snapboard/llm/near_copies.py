@@ -186,16 +186,23 @@ def find_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     within = own.union(pivots).distinct().withColumn("other", F.lit(0))
     first = stored(_linked(within.drop("parts"), sets), "copy-links")
 
-    # in split groups, what the pivot isn't connected with may be linked to other parts
-    pivot_roots = first.where("doc_id = pivot").select("pivot", "root").distinct()
-    loose = first.join(pivot_roots, ["pivot", "root"], "left_anti").select("pivot", "doc_id").distinct()
-    loose = stored(loose.join(sizes.where("parts > 1"), "pivot"), "copy-loose")
-    counts = stored(loose.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")), "copy-loose-sizes").select("pivot", _number("members", PART_MEMBERS).alias("others"))
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    across = loose.join(counts, "pivot").select("pivot", every("parts").alias("part"), part("others").alias("other"), "doc_id").union(
-        own.join(counts, "pivot").select("pivot", "part", every("others").alias("other"), "doc_id")
+    # in split groups, what isn't connected with the pivot yet may be linked to other parts
+    known = stored(components(_edges(first)), "copy-components")
+    of = lambda name: known.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+    split = first.select("pivot", "doc_id").distinct().join(sizes.where("parts > 1"), "pivot")
+    apart = F.coalesce("doc_id_component", "doc_id") != F.coalesce("pivot_component", "pivot")
+    loose = stored(split.join(of("pivot"), "pivot", "left").join(of("doc_id"), "doc_id", "left").where(apart).select("pivot", "doc_id", "parts"), "copy-loose")
+    counts = stored(loose.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")), "copy-loose-sizes").select("pivot", _number("members", 2 * PART_MEMBERS).alias("others"))
+    every = lambda last: F.explode(F.sequence(F.lit(0), last))
+    # two parts at a time, so that each set is sent to half as many tasks
+    across = loose.join(counts, "pivot").select("pivot", every(F.shiftright(F.col("parts") - 1, 1)).alias("part"), part("others").alias("other"), "doc_id").union(
+        own.join(counts, "pivot").select("pivot", F.shiftright("part", 1).alias("part"), every(F.col("others") - 1).alias("other"), "doc_id")
     ).distinct()
-    return first.union(_linked(across, sets)).select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    return _edges(first.union(_linked(across, sets)))
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
