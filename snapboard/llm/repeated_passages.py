@@ -25,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapboard.llm.words import hash_bytes, hash_words, text_blocks
+from snapboard.llm.words import GOLDEN, hash_bytes, hash_words, mixed, text_blocks
 from snapboard.session import stored
 
 LENGTH, GRAM = 50, 16
 #: Bytes whose suffixes are sorted at a time, and ids that may go to every task.
 SORTED_BYTES, BROADCAST_IDS = 4 << 20, 1 << 21
-#: A stretch is one number: its first start, then so many bits for its number of starts. Both fit any text of 2 GB.
-COUNT_BITS = 31
+#: Enough for few stretches to share a name by chance, in a corpus of 100 TB too. Less to shuffle than 64.
+NAME_BITS = 48
 
 
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +52,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
     first = np.flatnonzero(new)
     count = np.diff(first, append=len(least))
     first, count = first[whole[first]], count[whole[first]]
-    return row[first], least[first].view(np.int64), first - bounds[row[first]], count
+    return row[first], (least[first] >> np.uint64(64 - NAME_BITS)).view(np.int64), first - bounds[row[first]], count
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
@@ -96,6 +96,10 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         own = np.empty(len(order), np.int64)
         own[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
         once = np.sort(order[new])
+        # a name with one stretch only, however often, leaves nothing to compare
+        name = table["name"].to_numpy()[once]
+        changes = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1], [True]]))
+        once = once[np.repeat(np.diff(changes) > 1, np.diff(changes))]
         counts = np.diff(bounds) - length + 1
         starts = _ranges(bounds[once], counts[once])
         found = np.zeros(len(data) + 1, bool)
@@ -134,14 +138,6 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield sort(pa.Table.from_batches(waiting))
 
 
-def _names(data: np.ndarray, at: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
-    """The names of stretches of one text, from where they start and their numbers of starts."""
-    grams = hash_bytes(data, GRAM)
-    borders = np.stack([at, np.minimum(at + count + length - GRAM, len(grams) - 1)], axis=1).ravel()
-    # the second border of each pair is its end, or for a text's last stretch its last gram
-    return np.minimum(np.minimum.reduceat(grams, borders)[::2], grams[at + count - 1 + length - GRAM]).view(np.int64)
-
-
 def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, end): the bytes of ``texts`` (doc_id, text) found in an earlier one; spans may overlap.
 
@@ -152,29 +148,34 @@ def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataF
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column("text")):
-                row, name, at, count = stretches(data, bounds, length)
-                ids = batch.column("doc_id").take(pa.array(first + row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(name), pa.array(at << COUNT_BITS | count)], ["doc_id", "name", "stretch"])
+                row, name, _, _ = stretches(data, bounds, length)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(first + row)), pa.array(name)], ["doc_id", "name"])
 
     same = Window.partitionBy("name")
     shared = (
-        texts.mapInArrow(named, "doc_id long, name long, stretch long")
-        .select("doc_id", "stretch", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most")).where("least < most")
-        .groupBy("doc_id").agg(F.collect_list("stretch").alias("shared"))
+        texts.mapInArrow(named, "doc_id long, name long")
+        .select("doc_id", "name", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most")).where("least < most")
+        .groupBy("doc_id").agg(F.collect_list("name").alias("shared"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(batch.column("text")):
-                shared = batch.column("shared")[i].values.to_numpy()
-                at, count = shared >> COUNT_BITS, shared & ((1 << COUNT_BITS) - 1)
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                name = _names(data, at, count, length)
-                sizes = count + length - 1
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                piece = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data[_ranges(at, sizes)])])
-                ids = pa.array(np.full(len(at), batch.column("doc_id")[i].as_py()))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(name), pa.array(at), piece], ["doc_id", "name", "at", "piece"])
+            lists = batch.column("shared")
+            borders, names = lists.offsets.to_numpy(), lists.values.to_numpy()
+            for first, data, bounds in text_blocks(batch.column("text")):
+                row, name, at, count = stretches(data, bounds, length)
+                wanted = borders[first:first + len(bounds)]
+                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(wanted))
+                # a name and its row as one number
+                both = lambda row, name: mixed(name.view(np.uint64) + row.astype(np.uint64) * GOLDEN)
+                found = np.isin(both(row, name), both(owner, names[wanted[0]:wanted[-1]]))
+                row, name, at, sizes = row[found], name[found], at[found], count[found] + length - 1
+                offsets = np.concatenate([[0], np.cumsum(sizes)])
+                bytes_ = pa.py_buffer(data[_ranges(bounds[row] + at, sizes)])
+                pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int64)), bytes_]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(first + row)), pa.array(name), pa.array(at), pieces], ["doc_id", "name", "at", "piece"]
+                )
 
     pieces = documents.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(cut, "doc_id long, name long, at long, piece binary")
     return pieces.repartition("name").sortWithinPartitions("name").mapInArrow(lambda batches: _repeats(batches, length), "doc_id long, start long, end long")
