@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapboard.llm.words import ALPHANUMERIC, find_words, hash_words, text_blocks
+from snapboard.session import stored
 
 VOCABULARY = 1 << 14
 PAIRS = 1 << 20
@@ -83,7 +84,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def fit(texts: DataFrame, target: str) -> Models:
     """Both models from ``texts`` (text, and a boolean ``target``: whether it also belongs to the target corpus)."""
-    words = np.sort(_frequent(count_words(texts), VOCABULARY).select("key").toArrow()["key"].to_numpy())
+    words = np.sort(_frequent(stored(count_words(texts), "word-counts"), VOCABULARY).select("key").toArrow()["key"].to_numpy())
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,13 +94,13 @@ def fit(texts: DataFrame, target: str) -> Models:
                 # words by themselves have negative keys
                 yield _tally(np.concatenate([-1 - codes, pairs]), np.tile(belongs[first + rows], 2))
 
-    counts = (
+    counts = stored(
         texts.select("text", target).mapInArrow(counted, "key long, n long, n_target long")
-        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    ).persist()
+        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")),
+        "pair-counts",
+    )
     single = counts.where("key < 0").toArrow()
     frequent = _frequent(counts.where("key >= 0"), PAIRS, least=2).orderBy("key").toArrow()
-    counts.unpersist()
 
     alone = np.zeros((VOCABULARY + 2, 2))
     code = -1 - single["key"].to_numpy()

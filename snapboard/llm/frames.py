@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: So many ids (16 MB) may go to every task.
+BROADCAST_IDS = 1 << 21
 
 
 def free_name(name: str, *frames: DataFrame) -> str:
@@ -11,3 +15,9 @@ def free_name(name: str, *frames: DataFrame) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def join_side(ids: DataFrame) -> DataFrame:
+    """``ids`` as one side of a join with texts: sent to every task if they are few, so that the texts stay
+    where they are, and shuffled otherwise. They are counted, so they should be a stored table."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

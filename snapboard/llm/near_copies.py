@@ -28,14 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapboard.llm.components import components
+from snapboard.llm.frames import join_side
 from snapboard.llm.words import GOLDEN, NOT_SPACE, find_words, hash_grams, hash_words, mixed, text_blocks
 from snapboard.session import stored
 
 SHINGLE = 5
 #: Members of a group that one task compares, and the shingles they may have together.
 PART_MEMBERS, PART_SHINGLES = 256, 1 << 21
-#: So many ids may go to every task; with more, texts are shuffled to them.
-BROADCAST_IDS = 1 << 21
 
 
 def least_overlap(n):
@@ -223,8 +222,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(list(shingle_sets(batch.column("text"))))], ["doc_id", "shingles"])
 
     wanted = stored(groups.select("doc_id").distinct(), "copy-candidates")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    whole_sets = stored(documents.join(wanted, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, shingles array<long>"), "candidate-sets")
+    whole_sets = stored(documents.join(join_side(wanted), "doc_id", "left_semi").mapInArrow(whole, "doc_id long, shingles array<long>"), "candidate-sets")
     found = components(find_links(groups, whole_sets))
 
     own = classes.join(found, F.col("first_id") == F.col("node"), "left").select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapboard.llm import domain_scores as domain
 from snapboard.llm import toxicity
+from snapboard.llm.frames import join_side
 from snapboard.llm.leaked_passages import find_leaks
 from snapboard.llm.mixture import draw, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
@@ -109,6 +110,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = table(spark, folder, "documents").select("doc_id", "text")
     good = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out()).select(F.col("doc_id").alias("good_id")).distinct()
+    good = join_side(stored(good, "good-documents"))
     texts = documents.join(good, F.col("doc_id") == F.col("good_id"), "left").select("text", F.col("good_id").isNotNull().alias("good"))
     scored = domain.score(documents, domain.fit(texts, "good")).drop("text")
     return scored.withColumn("held_out", held_out())

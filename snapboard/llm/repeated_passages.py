@@ -25,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapboard.llm.frames import join_side
 from snapboard.llm.words import GOLDEN, hash_bytes, hash_words, mixed, text_blocks
 from snapboard.session import stored
 
 LENGTH, GRAM = 50, 16
-#: Bytes whose suffixes are sorted at a time, and ids that may go to every task.
-SORTED_BYTES, BROADCAST_IDS = 4 << 20, 1 << 21
+#: Bytes whose suffixes are sorted at a time.
+SORTED_BYTES = 4 << 20
 #: Enough for few stretches to share a name by chance, in a corpus of 100 TB too. Less to shuffle than 64.
 NAME_BITS = 48
 
@@ -192,9 +193,8 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
     digest = texts.select("doc_id", F.xxhash64("text").alias("a"), F.md5(F.col("text").cast("binary")).alias("b"))
     first = stored(digest.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-copies")
     copies = stored(digest.join(first, ["a", "b"]).where("doc_id > first_id").select("doc_id").distinct(), "text-copies")
-    gone = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
     named = documents.where(F.col("doc_id").isNotNull())
-    spans = repeated_spans(named, texts.join(gone, "doc_id", "left_anti"), length)
+    spans = repeated_spans(named, texts.join(join_side(copies), "doc_id", "left_anti"), length)
     # a copy is repeated from its first byte to its last
     every = spans.union(copies.select("doc_id", F.lit(0).cast("long"), F.lit((1 << 31) - 1).cast("long")))
     found = every.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
