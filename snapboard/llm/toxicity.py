@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from snapboard.llm.words import ALPHANUMERIC, find_words, hash_grams, hash_words, text_blocks
 
 FEATURE_BITS = 22
-MAX_EXAMPLES = 40_000
+MAX_EXAMPLES = 30_000
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,9 @@ def _example_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         found = []
         for _, data, bounds in text_blocks(batch.column("text")):
             rows, index = features(data, bounds)
-            key = np.unique(rows.astype(np.int64) << FEATURE_BITS | index)
-            cuts = np.searchsorted(key, np.arange(len(bounds), dtype=np.int64) << FEATURE_BITS)
+            constant = np.arange(len(bounds), dtype=np.int64) << FEATURE_BITS
+            key = np.union1d(rows.astype(np.int64) << FEATURE_BITS | index, constant[:-1])
+            cuts = np.searchsorted(key, constant)
             index = (key & ((1 << FEATURE_BITS) - 1)).astype(np.int32)
             found += [index[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
         yield pa.RecordBatch.from_arrays(
@@ -62,14 +63,14 @@ def _example_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def fit(examples: Iterable[tuple[int, np.ndarray]], rates: Rates) -> tuple[np.ndarray, np.ndarray]:
-    """Features with a weight, and the weights. Feature 0 also serves as the constant."""
+    """Features with a weight, and the weights. Feature 0 is in every example, as the constant."""
     gradient, squares = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         moved = np.sign(z) * np.maximum(np.abs(z) - rates.l1, 0)
         return -moved / ((rates.beta + np.sqrt(n)) / rates.alpha + rates.l2)
 
-    examples = [(label, np.union1d(index, [0]).astype(np.int32)) for label, index in examples]
+    examples = list(examples)
     for _ in range(rates.passes):
         for label, index in examples:
             z, n = gradient[index], squares[index]
@@ -101,11 +102,11 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", rates:
     rows = texts.select("place", "label", "text").mapInArrow(_example_batches, "place long, label int, features binary")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [
+        examples = (
             (label, np.frombuffer(index, np.int32))
             for batch in batches
             for label, index in zip(batch.column("label").to_pylist(), batch.column("features").to_pylist())
-        ]
+        )
         kept, weights = fit(examples, rates)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights)], ["feature", "weight"])
 
