@@ -45,10 +45,12 @@ def exact_long(text: Column | str) -> Column:
     fraction or outside bigint, gives null.
     """
     t = _c(text)
-    pattern = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    parsed = F.when(t.rlike(pattern), t).try_cast("decimal(38,10)")
-    whole = parsed.isNotNull() & (parsed == F.floor(parsed))
-    in_range = (parsed >= F.lit(-9223372036854775808).cast("decimal(38,10)")) & (
-        parsed <= F.lit(9223372036854775807).cast("decimal(38,10)")
-    )
-    return F.when(whole & in_range, parsed.cast("decimal(38,0)").cast("bigint"))
+    pattern = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+    part = lambda i: F.regexp_extract(t, pattern, i)
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    # the digits without closing zeros, and the power of ten that they are multiplied by
+    kept = F.rtrim(digits, F.lit("0"))
+    power = F.coalesce(part(4).try_cast("int"), F.when(part(4) == "", F.lit(0))) - F.length(part(3)) + F.length(digits) - F.length(kept)
+    number = t.rlike(pattern) & (F.length(part(2)) + F.length(part(3)) > 0)
+    written = F.concat(part(1), kept, F.repeat(F.lit("0"), F.least(power, F.lit(20))))
+    return F.when(number & (kept == ""), F.lit(0).cast("bigint")).when(number & (power >= 0), written.try_cast("bigint"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode white space plus the four ASCII separators that Python's
 # str.strip also removes; (?U) makes \s match Unicode white space.
+# a private-use character, which has no case
+ASIDE = "\uf131"
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
@@ -19,11 +21,13 @@ def casefold(c: Column | str) -> Column:
     """Full Unicode case folding, close to Python's ``str.casefold``.
 
     ``upper`` expands ß to SS; the capital sharp s and final sigma are folded
-    explicitly. The ``replace`` between ``upper`` and ``lower`` also stops
+    explicitly, and the dotless i, which ``upper`` would turn into a plain I, is set
+    aside. The ``replace`` between ``upper`` and ``lower`` also stops
     the optimizer from collapsing ``lower(upper(c))`` to ``lower(c)``.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.translate(F.lower(F.replace(F.upper(c), F.lit("ẞ"), F.lit("SS"))), "ς", "σ")
+    upper = F.upper(F.translate(c, "ı", ASIDE))
+    return F.translate(F.lower(F.replace(upper, F.lit("ẞ"), F.lit("SS"))), "ς" + ASIDE, "σı")
 
 
 def guild_key(c: Column | str) -> Column:

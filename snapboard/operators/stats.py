@@ -72,11 +72,9 @@ def top_share(active: DataFrame, pcts=(0.05, 0.10)) -> DataFrame:
 def lorenz_curve(active: DataFrame) -> DataFrame:
     """Cumulative share of clipped gains, smallest first; no rows when the total is 0."""
     x = active.select("discord_id", "ei_name", "guild", clipped_gain().alias("x"))
-    order = [asc("x")] + TIE
-    pos = with_position(x, order, name="i")
-    run = with_position(x, order, name="cum", weight="x")
-    both = pos.join(run.select("discord_id", "ei_name", "guild", "x", "cum"),
-                    ["discord_id", "ei_name", "guild", "x"])
+    # an account claimed twice has two equal rows; their positions tell them apart
+    positioned = with_position(x, [asc("x")] + TIE, name="i")
+    both = with_position(positioned, [asc("i")], name="cum", weight="x")
     totals = x.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("t"))
     j = both.select("*", totals.select("n").scalar().alias("n"), totals.select("t").scalar().alias("t"))
     j = j.where(F.col("t") > 0)

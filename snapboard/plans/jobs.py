@@ -63,8 +63,9 @@ def ingest_feed(records: DataFrame, root: str) -> DataFrame:
     parsed = stored(feed.parse_feed(records), "feed_parsed")
     (parsed.where(~F.col("valid")).select("fetch_id", "fetched_at", "position", "reason")
      .write.mode("overwrite").parquet(f"{root}/quarantine"))
-    valid = parsed.where(F.col("valid"))
-    ranked = stored(feed.snapshot_dedupe(feed.feed_rank(feed.latest_fetch_per_minute(valid))), "feed_ranked")
+    # a later fetch replaces an earlier one even if none of its records is valid
+    valid = feed.latest_fetch_per_minute(parsed).where(F.col("valid"))
+    ranked = stored(feed.snapshot_dedupe(feed.feed_rank(valid)), "feed_ranked")
     ranked.where(~F.col("kept")).drop("kept").write.mode("overwrite").parquet(f"{root}/duplicates")
     store.write_history(ranked.where(F.col("kept")), f"{root}/history")
     return store.read_history(spark, f"{root}/history")

@@ -121,6 +121,11 @@ def phase_board(spark: SparkSession, folder: str, as_of: datetime = S.final_as_o
     return Competition.from_folder(spark, folder, as_of).phase_board()
 
 
+def player_lookup(spark: SparkSession, folder: str, as_of: datetime = S.final_as_of) -> DataFrame:
+    """The answer to each request for a player's page."""
+    return boards.player_lookup(phase_board(spark, folder, as_of), tables.read_table(spark, folder, "player_requests"))
+
+
 def guild_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations with a normalised guild key."""
     use_utc(spark)

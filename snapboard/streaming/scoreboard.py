@@ -9,9 +9,11 @@ late files never move the board back in time.
 
 from __future__ import annotations
 
+import logging
 from datetime import timezone
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,28 +25,33 @@ from snapboard.sources import forms, store
 from snapboard.sources.tables import FEED_RECORD_SCHEMA
 from snapboard.streaming.ingest import ingest_batch
 
+log = logging.getLogger(__name__)
+
 
 def publish_batch(
     batch: DataFrame,
     root: str,
     read_form: Callable[[], DataFrame],
     settings: Settings = DEFAULT_SETTINGS,
+    batch_id: int = 0,
 ) -> str:
     """Apply one batch and republish; returns what happened ('pre', 'no_baseline', 'published')."""
     spark = batch.sparkSession
-    ingest_batch(batch, root)
+    ingest_batch(batch, root, batch_id)
     history = store.read_history(spark, f"{root}/history")
     newest = history.agg(F.max("timestamp")).collect()[0][0]
     if newest is None:
         return "empty"
-    clock = newest.replace(tzinfo=timezone.utc) if newest.tzinfo is None else newest
+    # collected timestamps are in this machine's time zone, without naming it
+    clock = newest.astimezone(timezone.utc)
     regs_root = f"{root}/registrations"
     try:
-        synced = forms.sync_registrations(read_form(), store.read_registrations(spark, regs_root), clock)
+        form = read_form()
+    except AnalysisException as error:
+        log.warning("form export not readable, stored registrations kept: %s", error)
+    else:
+        synced = forms.sync_registrations(form, store.read_registrations(spark, regs_root), clock)
         store.write_registration_version(synced, regs_root)
-    except Exception:
-        # an unreadable form export keeps the stored registrations
-        pass
     if settings.phase(clock) == "pre":
         return "pre"
     base_path = f"{root}/baseline"
@@ -77,7 +84,7 @@ def start_scoreboard(
         .parquet(landing)
     )
     writer = records.writeStream.foreachBatch(
-        lambda df, _epoch: publish_batch(df, root, read_form, settings)
+        lambda df, epoch: publish_batch(df, root, read_form, settings, epoch)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -22,7 +22,8 @@ from snapboard.sources.tables import SNAPSHOT_SCHEMA
 
 
 def _utc(ts: datetime) -> datetime:
-    return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts
+    """A collected timestamp in UTC; Spark gives it in this machine's time zone, without naming it."""
+    return ts.astimezone(timezone.utc)
 
 
 def windows_between(polls: DataFrame, first_end: datetime, last_end: datetime, hours: int) -> DataFrame:
