@@ -75,9 +75,9 @@ def draw(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     less for the one where its source's target is met: then its first words are taken.
     """
     counts = F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCK_WORDS)).cast("long")
-    same_source = sized["source"].eqNullSafe(targets["source"])
-    documents = sized.join(targets.withColumn("blocks", counts), same_source).select(
-        "doc_id", sized["source"], "size", "source_size", "target",
+    goals = targets.select(F.col("source").alias("of"), "source_size", "target", counts.alias("blocks"))
+    documents = sized.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "source", "size", "source_size", "target",
         F.pmod(_random(seed, "doc_id"), F.col("blocks")).alias("block"),
     ).where("size > 0")
 
