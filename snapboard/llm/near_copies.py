@@ -103,7 +103,8 @@ def size_boundary(rare: DataFrame) -> int:
     the lists of the others, costs least in all."""
     step = F.floor(F.log2("n") * 4).cast("int")
     twos = F.size("rare") * (F.size("rare") - 1) / 2
-    lists = F.aggregate("rare", F.lit(0).cast("long"), lambda total, x: total + x["documents"])
+    # one row to file each shingle, and at most one more to compare with the list's pivot
+    lists = 2 * (F.size("rare") - 1)
     # at most 4 rows for each doubling of the size
     costs = sorted(map(tuple, rare.groupBy(step).agg(F.min("n"), F.sum(twos), F.sum(lists)).collect()))
     totals = [sum(x[2] for x in costs[:i]) + sum(x[3] for x in costs[i:]) for i in range(len(costs) + 1)]
@@ -112,17 +113,17 @@ def size_boundary(rare: DataFrame) -> int:
 
 
 def filed_together(rare: DataFrame) -> DataFrame:
-    """(pivot, doc_id): each set with the least id of the sets that it is filed with."""
+    """(pivot, doc_id, n): each set with the least id of the sets that it is filed with."""
     boundary = size_boundary(rare)
     after = F.transform("rare", lambda x, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda y: F.xxhash64(x["shingle"], y["shingle"])))
-    twos = rare.where(F.col("n") < boundary).select("doc_id", F.explode(F.flatten(after)).alias("file"))
+    twos = rare.where(F.col("n") < boundary).select("doc_id", "n", F.explode(F.flatten(after)).alias("file"))
     # a small set close to the boundary can be linked to a large one
     one = F.transform(F.slice("rare", F.lit(1), F.size("rare") - 1), lambda x: x["shingle"])
-    ones = rare.where(F.col("n") >= least_overlap(boundary)).select("doc_id", F.explode(one).alias("file"))
+    ones = rare.where(F.col("n") >= least_overlap(boundary)).select("doc_id", "n", F.explode(one).alias("file"))
     file = Window.partitionBy("file")
     return (
-        twos.union(ones).select("doc_id", F.min("doc_id").over(file).alias("pivot"), F.count(F.lit(1)).over(file).alias("members"))
-        .where("members > 1").select("pivot", "doc_id").distinct()
+        twos.union(ones).select("doc_id", "n", F.min("doc_id").over(file).alias("pivot"), F.count(F.lit(1)).over(file).alias("members"))
+        .where("members > 1").select("pivot", "doc_id", "n").distinct()
     )
 
 
@@ -215,7 +216,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     digest = ["n", "digest", "digest2"]
     classes = stored(sets.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     rare = stored(_rare_shingles(sets).join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "rare-shingles")
-    groups = stored(filed_together(rare).join(rare.select("doc_id", "n"), "doc_id"), "copy-groups")
+    groups = stored(filed_together(rare), "copy-groups")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
