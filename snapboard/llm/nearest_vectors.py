@@ -35,19 +35,18 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     )
 
 
-def _blocks(vectors: DataFrame, prefix: str, rows: int) -> DataFrame:
-    """Vectors of one length packed into blocks of about ``BLOCK`` rows, each one row."""
-    parts = max(1, -(-rows // BLOCK))
+def _blocks(vectors: DataFrame, prefix: str, parts: int) -> DataFrame:
+    """Vectors of one length packed into ``parts`` blocks, each one row."""
     block = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
         matrix = np.array(group["vector"].tolist(), np.int64)
         return pd.DataFrame({
-            "size": [int(group["size"].iloc[0])], f"{prefix}_ids": [group["vec_id"].to_numpy(np.int64).tobytes()], f"{prefix}_rows": [matrix.tobytes()],
+            "size": [int(group["size"].iloc[0])], "block": [int(group["block"].iloc[0])], f"{prefix}_ids": [group["vec_id"].to_numpy(np.int64).tobytes()], f"{prefix}_rows": [matrix.tobytes()],
         })
 
     return vectors.withColumns({"size": F.size("vector"), "block": block}).groupBy("size", "block").applyInPandas(
-        packed, f"size int, {prefix}_ids binary, {prefix}_rows binary"
+        packed, f"size int, block long, {prefix}_ids binary, {prefix}_rows binary"
     )
 
 
@@ -84,7 +83,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vectors of another length. Fewer than k answers come where there are fewer. Products
     are exact while below 2**53.
     """
-    pairs = _blocks(queries, "q", queries.count()).join(_blocks(vectors, "v", vectors.count()), "size").repartition(F.xxhash64("q_ids"), F.xxhash64("v_ids"))
+    parts = lambda rows: max(1, -(-rows // BLOCK))
+    blocks = parts(vectors.count())
+    # most vectors have one length, so queries are sent to each block by its number rather than by the length alone
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    asked = _blocks(queries, "q", parts(queries.count())).withColumn("block", number).repartition("size", "block")
+    pairs = asked.join(_blocks(vectors, "v", blocks), ["size", "block"])
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
