@@ -230,10 +230,12 @@ def quantiles(
 
     Columns: ``by``, ``p`` (double), ``n`` (bigint), ``q`` (double). The k-th
     smallest values are found through ``with_position``, so no group's values
-    are ever held in one buffer. Nulls are ignored.
+    are ever held in one buffer. Nulls are ignored. Equal values are ordered by a
+    hash of their rows, so that a frequent one is split over several buckets.
     """
-    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"))
-    positioned = with_position(data, [asc("__v")], by=by, name="__i", bucket_rows=bucket_rows)
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"), row.alias("__tie"))
+    positioned = with_position(data, [asc("__v"), asc("__tie")], by=by, name="__i", bucket_rows=bucket_rows)
     sizes = data.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     probs_df = sizes.select(
         *by, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")

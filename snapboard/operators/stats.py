@@ -27,8 +27,8 @@ def clipped_gain() -> Column:
 
 def gain_gini(active: DataFrame) -> DataFrame:
     """Gini of clipped SE gains: (2 sum(i x) - (n + 1) T) / (n T), 0 when n or T is 0."""
-    x = active.select(clipped_gain().alias("x"))
-    pos = with_position(x, [asc("x")], name="i")
+    x = active.select("discord_id", "ei_name", "guild", clipped_gain().alias("x"))
+    pos = with_position(x, [asc("x")] + TIE, name="i")
     agg = pos.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("t"),
@@ -47,8 +47,8 @@ def top_share(active: DataFrame, pcts=(0.05, 0.10)) -> DataFrame:
     One ordered pass numbers the values largest first; a single aggregate
     then sums the values whose place is within each k.
     """
-    x = active.select(clipped_gain().alias("x"))
-    pos = with_position(x, [desc("x")], name="i")
+    x = active.select("discord_id", "ei_name", "guild", clipped_gain().alias("x"))
+    pos = with_position(x, [desc("x")] + TIE, name="i")
     n = x.agg(F.count(F.lit(1))).scalar()
     ks = [F.greatest(F.lit(1), F.floor(n * F.lit(float(p)))).cast("bigint") for p in pcts]
     sums = pos.agg(
