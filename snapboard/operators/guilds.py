@@ -4,8 +4,9 @@ Standings rank guilds by a size-adjusted score:
 guild_score = rint(sum(score) / active_members ^ g), where active_members
 counts members scoring strictly above 5% of the guild's mean score (all
 members when none does). Blank keys are dropped before any shuffle on the
-guild key, and every per-guild step is a partial (map-side) aggregation, so
-a guild holding a third of the rows costs one row per map task.
+guild key. Per-guild sums are partial (map-side) aggregations, and joins of
+members with their guild deal each guild's members to several tasks, so a
+guild may hold a third of the rows.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from snapboard.functions.numeric import round_long
 from snapboard.functions.text import guild_key, strip
 from snapboard.operators.ordering import asc, desc, with_position
+from snapboard.operators.skew import join_per_key
 from snapboard.settings import DEFAULT_SETTINGS, Settings
 
+MEMBER = ["discord_id", "ei_name"]
 STANDINGS_COLUMNS = [
     "rank", "guild_key", "guild", "member_count", "active_members",
     "se_start", "eb_start", "se_gain", "eb_gain", "sum_score", "guild_score",
@@ -54,7 +57,7 @@ def guild_active_members(members: DataFrame, settings: Settings = DEFAULT_SETTIN
         F.count(F.lit(1)).alias("member_count"), F.avg(score).alias("mean_score")
     )
     above = (
-        members.join(means.select("guild_key", "mean_score"), "guild_key")
+        join_per_key(members, means.select("guild_key", "mean_score"), ["guild_key"], MEMBER)
         .groupBy("guild_key")
         .agg(F.count_if(score > F.lit(settings.active_share) * F.col("mean_score")).alias("above"))
     )
@@ -109,7 +112,7 @@ def guild_roster(board: DataFrame, standings: DataFrame, settings: Settings = DE
     st = standings.select(
         "guild_key", F.col("rank").alias("guild_rank"), "guild_score", "active_members"
     )
-    joined = members.join(st, "guild_key").withColumn(
+    joined = join_per_key(members, st, ["guild_key"], MEMBER).withColumn(
         "contribution",
         round_long(F.col("score") / F.pow(F.col("active_members"), F.lit(settings.guild_power))),
     )

@@ -84,8 +84,11 @@ def registration_match(scores: DataFrame, registrations: DataFrame) -> DataFrame
         matched.where(F.col("discord_id").isNotNull())
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("claims"))
+        .withColumn("__spread", F.lit(0).cast("bigint"))
     )
-    return matched.join(claims, KEY, "left").select(*MATCH_COLUMNS)
+    # registrations without an account join nothing; the extra key keeps them out of one task
+    spread = F.when(F.col("discord_id").isNull(), F.xxhash64("reg_discord_id", "reg_ei_name")).otherwise(F.lit(0))
+    return matched.withColumn("__spread", spread).join(claims, [*KEY, "__spread"], "left").select(*MATCH_COLUMNS)
 
 
 def open_board(scores: DataFrame, matches: DataFrame) -> DataFrame:

@@ -2,36 +2,30 @@
 
 A window with no ``partitionBy`` runs in one task, and a window partitioned
 by a hot key (one poll, one big guild) puts that whole group in one task.
-The helpers here avoid both:
-
-1. Count the rows. Up to ``bucket_rows`` rows, a plain window is used, so a
-   single task only ever sees a bounded number of rows.
-2. Otherwise split the ordering into contiguous ranges ("buckets"): a small
-   sorted sample (at most ``SAMPLE_PER_BUCKET`` keys per bucket) is collected,
-   cut points are taken from it, and each row's bucket is a deterministic
-   function of its own key values (a binary search over the cut points,
-   compiled into one Column expression). Equal keys always share a bucket.
-3. Number the rows inside each bucket with a window partitioned by bucket,
-   and add the size of all earlier buckets of the same group, taken from a
-   per-bucket count table with one row per bucket.
-
-Because the bucket is computed from values and not from partition ids, a
-recomputed task (lost executor, adaptive re-planning) gets the same answer.
+The helpers here avoid both, with one plan for every size of input:
+
+1. Sort the rows with Spark's distributed sort. A hash of the whole row
+   breaks ties, so a value that many rows share is spread over several sort
+   partitions. Write the rows with their partition and their place in it;
+   a recomputed task later reads the same numbers.
+2. Count the rows of each (partition, group): a table with at most one row
+   per group and one more per partition border that the group crosses.
+3. A row's position is its place in its partition plus the rows of its
+   group in earlier partitions.
+
+Rows that are equal in every column are the only ones that stay together.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 512
-SAMPLE_PER_BUCKET = 20
+from snapboard.session import stored
 
 
 @dataclass(frozen=True)
@@ -69,68 +63,51 @@ def _keys(order: Iterable[SortKey | str]) -> list[SortKey]:
     return [k if isinstance(k, SortKey) else SortKey(k) for k in order]
 
 
-def _after(col: Column, key: SortKey, cut) -> Column:
-    """True where ``col`` sorts strictly after the literal ``cut`` under ``key``."""
-    if cut is None:
-        return F.lit(False) if key.last else col.isNotNull()
-    cmp = col < F.lit(cut) if key.descending else col > F.lit(cut)
-    return F.when(col.isNull(), F.lit(key.last)).otherwise(cmp)
+def _same(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str, str]]) -> Column:
+    """Null-safe equality of the named columns of two frames."""
+    return reduce(lambda a, b: a & b, [left[x].eqNullSafe(right[y]) for x, y in pairs])
 
 
-def _not_before(cols: Sequence[Column], keys: Sequence[SortKey], cut: Sequence) -> Column:
-    """Lexicographic ``row >= cut`` for the composite ordering."""
-    result = F.lit(True)
-    for col, key, value in reversed(list(zip(cols, keys, cut))):
-        same = col.eqNullSafe(F.lit(value))
-        result = _after(col, key, value) | (same & result)
-    return result
+def sorted_rows(df: DataFrame, order: Sequence[SortKey | str], by: Sequence[str] = ()) -> DataFrame:
+    """``df`` sorted by ``by`` and ``order`` and written, with three more columns.
 
-
-def _bucket_expr(cols: Sequence[Column], keys: Sequence[SortKey], cuts: list) -> Column:
-    """Number of cut points at or before the row, as a balanced binary search."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_not_before(cols, keys, cuts[mid]), search(mid + 1, hi)).otherwise(
-            search(lo, mid)
-        )
-
-    return search(0, len(cuts))
-
-
-def _cut_points(df: DataFrame, names: list[str], keys: list[SortKey], rows: int,
-                bucket_rows: int, seed: int) -> list:
-    buckets = min(MAX_BUCKETS, math.ceil(rows / bucket_rows))
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
-    sample = (
-        df.select(*names)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy(*[k.sort(F.col(n)) for n, k in zip(names, keys)])
-        .collect()
+    ``__part`` is the row's sort partition, ``__at`` its place in there, and
+    ``__k0``, ``__k1``, ... are the values of ``order``.
+    """
+    keys = _keys(order)
+    staged = df.select("*", *[k.column.alias(f"__k{i}") for i, k in enumerate(keys)])
+    sorting = [F.col(b).asc() for b in by] + [k.sort(F.col(f"__k{i}")) for i, k in enumerate(keys)]
+    # the upper bits of the id are the partition, the lower 33 the place in it
+    numbered = staged.orderBy(*sorting, F.xxhash64(*df.columns)).withColumn("__id", F.monotonically_increasing_id())
+    return stored(
+        numbered.select(
+            *staged.columns,
+            F.shiftright("__id", 33).cast("int").alias("__part"),
+            F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)).alias("__at"),
+        ),
+        "sorted-rows",
     )
-    cuts, previous = [], None
-    for j in range(1, buckets):
-        row = sample[min(len(sample) - 1, (j * len(sample)) // buckets)] if sample else None
-        if row is None:
-            break
-        value = tuple(row[n] for n in names)
-        if value != previous:
-            cuts.append(value)
-            previous = value
-    return cuts
-
-
-_calls = itertools.count()
 
 
-def _prepare(df: DataFrame, order: list[SortKey], by: Sequence[str]):
-    # a fresh prefix per call, so nested calls never reuse a column name
-    call = next(_calls)
-    names = [f"__o{call}_{i}" for i in range(len(order))]
-    staged = df.select("*", *[k.column.alias(n) for k, n in zip(order, names)])
-    return staged, names
+def _positioned(rows: DataFrame, by: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
+    """``sorted_rows`` with ``name`` = position, or running sum of ``weight``, within ``by``."""
+    step = F.lit(1) if weight is None else F.col(weight)
+    sizes = rows.groupBy("__part", *by).agg(F.sum(step).alias("__n"), F.min("__at").alias("__first"))
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(
+        F.col("__part").alias("__p"), *[F.col(b).alias(f"__b{i}") for i, b in enumerate(by)], "__first",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+    )
+    if weight is None:
+        local = F.col("__at") - F.col("__first") + 1
+    else:
+        upto = Window.partitionBy("__part", *by).orderBy("__at").rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn("__sum", F.sum(step).over(upto))
+        local = F.col("__sum")
+    pairs = [("__part", "__p"), *[(b, f"__b{i}") for i, b in enumerate(by)]]
+    placed = rows.join(before, _same(rows, before, pairs))
+    kept = [c for c in rows.columns if c not in (name, "__sum")]
+    return placed.select(*kept, (F.col("__before") + local).alias(name))
 
 
 def with_position(
@@ -138,85 +115,42 @@ def with_position(
     order: Sequence[SortKey | str],
     by: Sequence[str] = (),
     name: str = "pos",
-    weight: str | None = None,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    seed: int = 17,
+    running_sum: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` within ``by`` groups.
 
-    With ``weight``, ``name`` is instead the running sum of that column in
-    the same order, current row included. Ties in ``order`` get distinct,
-    arbitrary positions; pass a unique tie-breaker for a stable numbering.
+    ``running_sum=(column, new name)`` also adds the running sum of a column
+    in the same order, current row included. Ties in ``order`` get distinct
+    positions, which are arbitrary unless ``order`` ends in a unique key.
     """
-    keys = _keys(order)
-    staged, names = _prepare(df, keys, by)
-    all_keys = [asc(b) for b in by] + keys
-    all_names = list(by) + names
-    sort_cols = [k.sort(F.col(n)) for n, k in zip(all_names, all_keys)]
-    step = F.lit(1) if weight is None else F.col(weight)
-    frame = Window.unboundedPreceding, Window.currentRow
-
-    rows = staged.count()
-    cuts = (
-        _cut_points(staged, all_names, all_keys, rows, bucket_rows, seed)
-        if rows > bucket_rows
-        else []
-    )
-    if not cuts:
-        w = Window.partitionBy(*by).orderBy(*sort_cols).rowsBetween(*frame)
-        out = staged.withColumn(name, F.sum(step).over(w) if weight else F.row_number().over(w))
-        return out.drop(*names)
-
-    bucket = _bucket_expr([F.col(n) for n in all_names], all_keys, cuts)
-    tagged = staged.withColumn("__b", bucket)
-    w = Window.partitionBy("__b", *by).orderBy(*sort_cols).rowsBetween(*frame)
-    local = F.sum(step).over(w) if weight else F.row_number().over(w)
-    sizes = tagged.groupBy("__b", *by).agg(F.sum(step).alias("__n"))
-    before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__b", *by, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    if not by:
-        # one row per bucket: bounded by MAX_BUCKETS
-        offsets = F.broadcast(offsets)
-    out = (
-        tagged.withColumn("__local", local)
-        .join(offsets, ["__b", *by])
-        .withColumn(name, F.col("__off") + F.col("__local"))
-    )
-    return out.drop("__b", "__local", "__off", *names)
+    rows = sorted_rows(df, order, by)
+    out = _positioned(rows, by, name)
+    columns = [c for c in df.columns if c != name] + [name]
+    if running_sum is not None:
+        weight, total = running_sum
+        out = _positioned(out, by, total, weight)
+        columns.append(total)
+    return out.select(*columns)
 
 
-def with_rank(
-    df: DataFrame,
-    order: Sequence[SortKey | str],
-    by: Sequence[str] = (),
-    name: str = "rank",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-) -> DataFrame:
+def with_rank(df: DataFrame, order: Sequence[SortKey | str], by: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """SQL ``RANK``: 1 + rows of the group strictly before; ties share the lowest.
 
-    Ties are collapsed first (one row per distinct key, with its count), so a
-    value shared by a third of the rows costs one row in the ordering step.
+    Tied rows take the least position among them. It is found from one row
+    per value and sort partition, and joined back by value and partition, so
+    a value shared by a third of the rows never meets in one task.
     """
-    keys = _keys(order)
-    staged, names = _prepare(df, keys, by)
-    distinct = staged.groupBy(*by, *names).agg(F.count(F.lit(1)).alias("__c"))
-    ranked = with_position(
-        distinct,
-        [SortKey(n, k.descending, k.last) for n, k in zip(names, keys)],
-        by=by,
-        name="__run",
-        weight="__c",
-        bucket_rows=bucket_rows,
-    )
-    # renamed copies of the key columns keep the self-join unambiguous
-    cols = [*by, *names]
-    renamed = ranked.select(
-        *[F.col(c).alias(f"__r{i}") for i, c in enumerate(cols)],
-        (F.col("__run") - F.col("__c") + 1).alias(name),
+    order = _keys(order)
+    placed = _positioned(sorted_rows(df, order, by), by, "__pos")
+    value = [*by, *[f"__k{i}" for i in range(len(order))]]
+    runs = placed.groupBy("__part", *value).agg(F.min("__pos").alias("__least"))
+    ranks = runs.select(
+        F.col("__part").alias("__p"), *[F.col(c).alias(f"__v{i}") for i, c in enumerate(value)],
+        F.min("__least").over(Window.partitionBy(*value)).alias("__rank"),
     )
-    cond = [F.col(c).eqNullSafe(F.col(f"__r{i}")) for i, c in enumerate(cols)]
-    joined = staged.join(renamed, cond, "inner")
-    return joined.select(*df.columns, name)
+    pairs = [("__part", "__p"), *[(c, f"__v{i}") for i, c in enumerate(value)]]
+    joined = placed.join(ranks, _same(placed, ranks, pairs))
+    return joined.select(*[c for c in df.columns if c != name], F.col("__rank").alias(name))
 
 
 def quantiles(
@@ -224,19 +158,18 @@ def quantiles(
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per group and prob.
 
     Columns: ``by``, ``p`` (double), ``n`` (bigint), ``q`` (double). The k-th
     smallest values are found through ``with_position``, so no group's values
     are ever held in one buffer. Nulls are ignored. Equal values are ordered by a
-    hash of their rows, so that a frequent one is split over several buckets.
+    hash of their rows, so that a frequent one is split over several partitions.
     """
     row = F.xxhash64(*[F.col(c) for c in df.columns])
     data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"), row.alias("__tie"))
-    positioned = with_position(data, [asc("__v"), asc("__tie")], by=by, name="__i", bucket_rows=bucket_rows)
-    sizes = data.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    positioned = with_position(data, [asc("__v"), asc("__tie")], by=by, name="__i")
+    sizes = positioned.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     probs_df = sizes.select(
         *by, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
     )

@@ -20,6 +20,7 @@ from snapboard.functions.numeric import round_long
 from snapboard.functions.text import guild_key
 from snapboard.operators.ordering import desc, with_rank
 from snapboard.operators.scoring import avg_eb, handicap, score_expr
+from snapboard.operators.skew import join_per_key
 from snapboard.operators.snapshots import event_range
 from snapboard.settings import DEFAULT_SETTINGS, Settings
 
@@ -87,10 +88,12 @@ def player_series(history: DataFrame, score_hist: DataFrame, as_of: datetime,
 
 
 def _guild_polls(members: DataFrame) -> DataFrame:
-    """(guild_key, timestamp, idx): each guild's distinct poll times numbered 0.."""
+    """(guild_key, timestamp, idx, last): each guild's distinct poll times numbered 0..last."""
     polls = members.select("guild_key", "timestamp").distinct()
     w = Window.partitionBy("guild_key").orderBy("timestamp")
-    return polls.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return polls.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).withColumn(
+        "last", (F.count(F.lit(1)).over(Window.partitionBy("guild_key")) - 1).cast("int")
+    )
 
 
 def member_forward_fill(hist_guild: DataFrame) -> DataFrame:
@@ -102,16 +105,15 @@ def member_forward_fill(hist_guild: DataFrame) -> DataFrame:
     """
     members = hist_guild.withColumn("guild_key", guild_key("guild")).where(F.col("guild_key") != "")
     polls = _guild_polls(members)
-    last_idx = polls.groupBy("guild_key").agg(F.max("idx").alias("__last"))
-    numbered = members.join(polls, ["guild_key", "timestamp"]).join(last_idx, "guild_key")
+    numbered = join_per_key(members, polls, ["guild_key", "timestamp"], KEY)
     w = Window.partitionBy("guild_key", *KEY).orderBy("idx")
-    upto = F.coalesce(F.lead("idx").over(w) - 1, F.col("__last"))
+    upto = F.coalesce(F.lead("idx").over(w) - 1, F.col("last"))
     runs = numbered.withColumn("__upto", upto).select(
         "guild_key", *KEY, "se_gain", "eb_gain", "prestiges", "score",
         F.col("idx").alias("__seen"),
         F.explode(F.sequence(F.col("idx"), F.col("__upto"))).alias("idx"),
     )
-    return runs.join(polls, ["guild_key", "idx"]).select(
+    return join_per_key(runs, polls.drop("last"), ["guild_key", "idx"], KEY).select(
         "guild_key", "timestamp", *KEY, "se_gain", "eb_gain", "prestiges", "score",
         (F.col("idx") == F.col("__seen")).alias("observed"),
     )

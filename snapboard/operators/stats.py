@@ -3,7 +3,7 @@
 The population is the competitor board with strength tiers; "active" means
 ``prestiges_gain > 0``. Every statistic is an aggregate or an ordered pass
 that Spark distributes: global orderings go through ``with_position``
-(bucketed, never a single-task window over all rows), exact quantiles
+(a distributed sort, never a single-task window over all rows), exact quantiles
 through ``quantiles``.
 """
 
@@ -72,9 +72,7 @@ def top_share(active: DataFrame, pcts=(0.05, 0.10)) -> DataFrame:
 def lorenz_curve(active: DataFrame) -> DataFrame:
     """Cumulative share of clipped gains, smallest first; no rows when the total is 0."""
     x = active.select("discord_id", "ei_name", "guild", clipped_gain().alias("x"))
-    # an account claimed twice has two equal rows; their positions tell them apart
-    positioned = with_position(x, [asc("x")] + TIE, name="i")
-    both = with_position(positioned, [asc("i")], name="cum", weight="x")
+    both = with_position(x, [asc("x")] + TIE, name="i", running_sum=("x", "cum"))
     totals = x.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("t"))
     j = both.select("*", totals.select("n").scalar().alias("n"), totals.select("t").scalar().alias("t"))
     j = j.where(F.col("t") > 0)
