@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snapboard.functions.tiers import major_name, major_order, tier_index, tier_label
 from snapboard.operators import guilds, matching, scoring, series, snapshots
-from snapboard.session import run_folder, use_utc
+from snapboard.session import stored, use_utc
 from snapboard.settings import DEFAULT_SETTINGS, Settings
 from snapboard.sources import tables
 
@@ -34,7 +34,6 @@ class Competition:
         registrations: DataFrame,
         as_of: datetime | None = None,
         settings: Settings = DEFAULT_SETTINGS,
-        checkpoint: bool = True,
         baseline: DataFrame | None = None,
     ) -> None:
         if baseline is not None:
@@ -43,9 +42,6 @@ class Competition:
         self.registrations = registrations
         self.settings = settings
         self.as_of = as_of or settings.final_as_of
-        self._checkpoint = checkpoint
-        self._held: list[DataFrame] = []
-        self._folder: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: datetime | None = None,
@@ -54,26 +50,13 @@ class Competition:
         return cls(tables.poll_history(spark, folder), tables.registrations(spark, folder), as_of, settings)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a table in this competition's run folder and read it back.
+        """Write ``df`` as a table in a run folder and read it back.
 
         The table lives under the session's shared checkpoint folder, so the
         lineage is cut (a lost executor re-reads it instead of recomputing
         the history joins) and later plans see its real size.
         """
-        if not self._checkpoint:
-            return df
-        spark = df.sparkSession
-        if self._folder is None:
-            self._folder = run_folder(spark, "competition")
-        path = f"{self._folder}/t{len(self._held)}"
-        df.write.mode("errorifexists").parquet(path)
-        kept = spark.read.parquet(path)
-        self._held.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Forget the kept tables; the run folder stays with the session's checkpoints."""
-        self._held.clear()
+        return stored(df, "competition")
 
     # snapshots -------------------------------------------------------------
     @cached_property

@@ -9,16 +9,17 @@ read back from storage.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapboard.operators import snapshots, stats
+from snapboard.operators import guilds, series, snapshots, stats
 from snapboard.plans import queries
 from snapboard.plans.competition import Competition
-from snapboard.session import run_folder, stored, use_utc
+from snapboard.session import remove_folder, run_folder, stored, temporary_tables, use_utc
 from snapboard.settings import DEFAULT_SETTINGS, utc
 from snapboard.sources import feed, forms, store, tables
 
@@ -73,14 +74,16 @@ def ingest_feed(records: DataFrame, root: str) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stored snapshot rows made from the landed feed, in a new store."""
-    return ingest_feed(_records(spark, folder), run_folder(spark, "feed_ingest"))
+    with temporary_tables(spark):
+        return ingest_feed(_records(spark, folder), run_folder(spark, "feed_ingest"))
 
 
 def snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history after appending the ingested feed polls, minute by minute."""
-    root = run_folder(spark, "snapshot_append")
-    store.write_history(tables.poll_history(spark, folder), f"{root}/history")
-    return ingest_feed(_records(spark, folder), root)
+    with temporary_tables(spark):
+        ingested = ingest_feed(_records(spark, folder), run_folder(spark, "snapshot_append"))
+    # only the ingested minutes are written; the others are read where they are
+    return store.replace_minutes(tables.poll_history(spark, folder), ingested)
 
 
 # registrations -------------------------------------------------------------
@@ -118,6 +121,18 @@ def registration_sync(spark: SparkSession, folder: str, sync_time: datetime = ut
     return store.read_registrations(spark, root)
 
 
+def registration_upsert(spark: SparkSession, folder: str, sync_time: datetime = utc(2026, 7, 16, 18, 0)) -> DataFrame:
+    """Stored registrations after an upsert of clean sign-ups, the last one of each account, as a new version."""
+    use_utc(spark)
+    signups = tables.read_table(spark, folder, "signups")
+    last = signups.groupBy("discord_id", "ei_name").agg(
+        F.max_by(F.struct("discord_name", "guild"), F.col("signup_no")).alias("last")
+    ).select("discord_id", "ei_name", "last.discord_name", "last.guild")
+    root = run_folder(spark, "registration_upsert")
+    store.write_registration_version(forms.registration_upsert(tables.registrations(spark, folder), last, sync_time), root)
+    return store.read_registrations(spark, root)
+
+
 # baseline --------------------------------------------------------------------
 
 def baseline_freeze(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +141,7 @@ def baseline_freeze(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'baseline_freeze')}/baseline"
     history = tables.poll_history(spark, folder)
     store.freeze_baseline(snapshots.baseline_selection(history), path)
-    if not store.exists(spark, f"{path}/_SUCCESS"):
+    if not store.has_baseline(spark, path):
         return spark.createDataFrame([], tables.SNAPSHOT_SCHEMA)
     return store.read_baseline(spark, path)
 
@@ -140,7 +155,7 @@ def recap_reports(comp: Competition) -> dict[str, DataFrame]:
     limit = comp.settings.category_rows
     act, allc = comp.active, comp.competitors
     members = comp.members(round_factor=False)
-    race = queries.series.guild_series(members).join(
+    race = series.guild_series(members).join(
         comp.standings.select("guild_key", F.col("rank").alias("guild_rank")), "guild_key"
     ).select("guild_key", "guild_rank", "timestamp", "score")
     blank = F.regexp_replace("guild", r"(?U)[\s\x1c-\x1f]", "") == ""
@@ -181,23 +196,62 @@ def export_reports(comp: Competition, root: str, parallel: int = 4) -> list[tupl
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
-        rows = df.count()
-        if rows:
-            df.write.mode("overwrite").parquet(f"{root}/{name}")
+        path = f"{root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        # counted from the written files, not computed again
+        rows = df.sparkSession.read.schema(df.schema).parquet(path).count()
+        if not rows:
+            remove_folder(df.sparkSession, path)
         return name, rows
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(write, recap_reports(comp).items()))
+        waiting = [pool.submit(copy_context().run, write, item) for item in recap_reports(comp).items()]
+        results = [w.result() for w in waiting]
     return [(name, rows) for name, rows in results if rows]
 
 
 def final_recap_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every recap report at the event's end; one row per written, non-empty report."""
-    comp = Competition.from_folder(spark, folder)
-    try:
-        written = export_reports(comp, run_folder(spark, "final_recap_export"))
-    finally:
-        comp.release()
+    with temporary_tables(spark):
+        written = export_reports(Competition.from_folder(spark, folder), run_folder(spark, "final_recap_export"))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     # one summary row per report: at most eighteen rows
     return spark.createDataFrame(written, schema)
+
+
+def scoreboard_export(spark: SparkSession, folder: str, as_of: datetime = S.final_as_of) -> DataFrame:
+    """The competitor board as a labelled CSV file in rank order, with the time of its clock."""
+    with temporary_tables(spark):
+        board = Competition.from_folder(spark, folder, as_of).competitor_board
+        return store.export_scoreboard(board, f"{run_folder(spark, 'scoreboard_export')}/scoreboard", as_of)
+
+
+# website ---------------------------------------------------------------------
+
+def site_publish(spark: SparkSession, folder: str, as_of: datetime = S.final_as_of) -> DataFrame:
+    """Bring in landed polls and form submissions, write every table of the website, and return the standings.
+
+    The feed's invalid records and the form's rejected submissions are kept
+    apart, in the run folders of the two jobs that bring them in.
+    """
+    root = run_folder(spark, "site_publish")
+    with temporary_tables(spark):
+        history = stored(snapshot_append(spark, folder), "site-history")
+        comp = Competition(history, registration_sync(spark, folder), as_of)
+        board = stored(comp.phase_board(), "site-board")
+        standings = stored(guilds.guild_standings(board, comp.settings), "site-standings")
+        filled = stored(series.guild_series(comp.members()), "site-series")
+        axis = comp.score_history().select("timestamp").distinct()
+        site = {
+            "guild_standings": standings,
+            "leaderboard": board,
+            "guild_members": guilds.guild_roster(board, standings, comp.settings),
+            "guild_score_race": series.race(filled, "score", axis, standings),
+            "guild_prestige_race": series.race(filled, "prestiges", axis, standings),
+            "player_series": series.player_series(history, comp.score_history(), as_of, comp.settings),
+            "guild_series": filled,
+            "data_freshness": snapshots.data_freshness(history, as_of),
+        }
+        for name, table in site.items():
+            table.write.mode("errorifexists").parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/guild_standings")

@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +66,31 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary tables", default=None)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that ``stored`` wrote in it.
+
+    For jobs that write their results: what they return must not read these tables.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            remove_folder(spark, path)
+
+
 def stored(df, job: str):
     """Write ``df`` as Parquet in a new run folder for ``job`` and read it back.
 
@@ -71,6 +99,10 @@ def stored(df, job: str):
     the optimizer the real size of the result.
     """
     spark = df.sparkSession
-    path = f"{run_folder(spark, job)}/rows"
+    folder = run_folder(spark, job)
+    made = _temporary.get()
+    if made is not None:
+        made.append(folder)
+    path = f"{folder}/rows"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

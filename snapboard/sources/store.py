@@ -9,6 +9,8 @@ numbered versions, never over the version being read.
 from __future__ import annotations
 
 import re
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +43,24 @@ def write_history(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history (empty with the snapshot schema when nothing is stored)."""
+def _minute_of(instant: datetime) -> int:
+    return int(instant.astimezone(timezone.utc).strftime("%Y%m%d%H%M"))
+
+
+def read_history(spark: SparkSession, path: str, since: datetime | None = None,
+                 until: datetime | None = None) -> DataFrame:
+    """The stored history (empty with the snapshot schema when nothing is stored).
+
+    ``since`` and ``until`` are whole minutes, both included; the files of
+    other poll minutes are not opened.
+    """
     try:
-        return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+        rows = spark.read.parquet(path)
+        if since is not None:
+            rows = rows.where(F.col(POLL_MINUTE) >= _minute_of(since))
+        if until is not None:
+            rows = rows.where(F.col(POLL_MINUTE) <= _minute_of(until))
+        return rows.select(*SNAPSHOT_COLUMNS)
     except Exception as err:  # a store with no poll yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], SNAPSHOT_SCHEMA)
@@ -67,22 +83,52 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
 
 
+def stored_span(spark: SparkSession, path: str) -> tuple[datetime, datetime] | None:
+    """The first and the last stored poll minute, read from the folder names alone."""
+    prefix = f"{POLL_MINUTE}="
+    minutes = [n.removeprefix(prefix) for n in list_children(spark, path) if n.startswith(prefix)]
+    if not minutes:
+        return None
+    first, last = [datetime.strptime(m, "%Y%m%d%H%M").replace(tzinfo=timezone.utc) for m in (min(minutes), max(minutes))]
+    return first, last
+
+
+def replace_minutes(history: DataFrame, newer: DataFrame) -> DataFrame:
+    """``history`` with every poll minute of ``newer`` replaced by the rows of ``newer``."""
+    minutes = newer.select(poll_minute().alias(POLL_MINUTE)).distinct()
+    others = history.withColumn(POLL_MINUTE, poll_minute()).join(minutes, POLL_MINUTE, "left_anti")
+    return others.select(*SNAPSHOT_COLUMNS).unionByName(newer.select(*SNAPSHOT_COLUMNS))
+
+
+def _finished_baseline(spark: SparkSession, path: str) -> str | None:
+    attempts = [f"{path}/{name}" for name in sorted(list_children(spark, path))]
+    return next((a for a in attempts if exists(spark, f"{a}/_SUCCESS")), None)
+
+
+def has_baseline(spark: SparkSession, path: str) -> bool:
+    return _finished_baseline(spark, path) is not None
+
+
 def freeze_baseline(selection: DataFrame, path: str) -> bool:
     """Write the baseline once: only when nothing is stored and the selection has rows.
 
-    Returns True when this call wrote it.
+    Returns True when this call wrote it. Every attempt has its own folder,
+    so that one that was cut short doesn't stand in the way of the next.
     """
     spark = selection.sparkSession
-    if exists(spark, f"{path}/_SUCCESS"):
+    if has_baseline(spark, path):
         return False
     if selection.isEmpty():
         return False
-    selection.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(path)
+    selection.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(f"{path}/{uuid.uuid4().hex}")
     return True
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    finished = _finished_baseline(spark, path)
+    if finished is None:
+        raise FileNotFoundError(f"no baseline under {path}")
+    return spark.read.parquet(finished).select(*SNAPSHOT_COLUMNS)
 
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -128,7 +174,14 @@ SCOREBOARD_HEADER = [
 ]
 
 
-def export_scoreboard(board: DataFrame, path: str) -> None:
-    """Overwrite a labelled CSV scoreboard, ordered by rank."""
-    labelled = board.select(*[F.col(c).alias(label) for c, label in SCOREBOARD_HEADER])
-    labelled.orderBy("Rank").write.mode("overwrite").option("header", True).csv(path)
+def export_scoreboard(board: DataFrame, path: str, updated: datetime) -> DataFrame:
+    """Overwrite a labelled CSV scoreboard, ordered by rank, and read it back.
+
+    The last column says when the scoreboard was updated.
+    """
+    stamp = updated.astimezone(timezone.utc).strftime("%d %b %Y, %H:%M")
+    labelled = board.select(*[F.col(c).alias(label) for c, label in SCOREBOARD_HEADER], F.lit(stamp).alias("Last Updated"))
+    # a quoted empty text is a blank guild; nothing at all is a missing value
+    labelled.orderBy("Rank").write.mode("overwrite").options(header=True, emptyValue='""', nullValue="", escape='"').csv(path)
+    reader = board.sparkSession.read.schema(labelled.schema)
+    return reader.options(header=True, emptyValue="", nullValue=None, escape='"', multiLine=True).csv(path)

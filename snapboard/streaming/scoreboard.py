@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapboard.operators import snapshots
 from snapboard.plans.competition import Competition
+from snapboard.session import temporary_tables
 from snapboard.settings import DEFAULT_SETTINGS, Settings
 from snapboard.sources import forms, store
 from snapboard.sources.tables import FEED_RECORD_SCHEMA
@@ -38,10 +39,11 @@ def publish_batch(
     """Apply one batch and republish; returns what happened ('pre', 'no_baseline', 'published')."""
     spark = batch.sparkSession
     ingest_batch(batch, root, batch_id)
-    history = store.read_history(spark, f"{root}/history")
-    newest = history.agg(F.max("timestamp")).collect()[0][0]
-    if newest is None:
+    stored = f"{root}/history"
+    span = store.stored_span(spark, stored)
+    if span is None:
         return "empty"
+    newest = store.read_history(spark, stored, since=span[1]).agg(F.max("timestamp")).collect()[0][0]
     # collected timestamps are in this machine's time zone, without naming it
     clock = newest.astimezone(timezone.utc)
     regs_root = f"{root}/registrations"
@@ -55,15 +57,17 @@ def publish_batch(
     if settings.phase(clock) == "pre":
         return "pre"
     base_path = f"{root}/baseline"
-    store.freeze_baseline(snapshots.baseline_selection(history, settings), base_path)
-    if not store.exists(spark, f"{base_path}/_SUCCESS"):
+    if not store.has_baseline(spark, base_path):
+        event = store.read_history(spark, stored, settings.event_start, settings.event_end)
+        store.freeze_baseline(snapshots.baseline_selection(event, settings), base_path)
+    if not store.has_baseline(spark, base_path):
         return "no_baseline"
+    # while the event is live its state is the newest poll; afterwards, each account's last row counts
+    history = store.read_history(spark, stored, since=span[1] if settings.phase(clock) == "live" else None)
     comp = Competition(history, store.read_registrations(spark, regs_root), clock, settings,
                        baseline=store.read_baseline(spark, base_path))
-    try:
+    with temporary_tables(spark):
         comp.competitor_board.write.mode("overwrite").parquet(f"{root}/board")
-    finally:
-        comp.release()
     return "published"
 
 

@@ -21,11 +21,6 @@ from snapboard.sources import store
 from snapboard.sources.tables import SNAPSHOT_SCHEMA
 
 
-def _utc(ts: datetime) -> datetime:
-    """A collected timestamp in UTC; Spark gives it in this machine's time zone, without naming it."""
-    return ts.astimezone(timezone.utc)
-
-
 def windows_between(polls: DataFrame, first_end: datetime, last_end: datetime, hours: int) -> DataFrame:
     """Gains of every window whose end hour h is in ``[first_end, last_end]``."""
     lo = first_end - timedelta(hours=hours)
@@ -46,21 +41,22 @@ def gains_batch(batch: DataFrame, root: str, hours: int = 1) -> int:
     if batch.isEmpty():
         return 0
     store.write_history(batch, f"{root}/polls")
-    polls = store.read_history(spark, f"{root}/polls")
-    span = polls.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()[0]
-    first_poll, newest = _utc(span.lo), _utc(span.hi)
-    start = first_poll.replace(minute=0, second=0, microsecond=0) + timedelta(hours=hours)
-    done = newest.replace(minute=0, second=0, microsecond=0)
-    out = f"{root}/windows"
+    first_poll, newest = store.stored_span(spark, f"{root}/polls")
+    start = first_poll.replace(minute=0) + timedelta(hours=hours)
+    done = newest.replace(minute=0)
+    # written after the windows, so that windows lost in a failed write are made again
+    progress = f"{root}/progress"
     emitted = None
-    if store.exists(spark, f"{out}/_SUCCESS"):
-        emitted = spark.read.parquet(out).agg(F.max("window_end")).collect()[0][0]
-    begin = start if emitted is None else max(start, _utc(emitted) + timedelta(hours=1))
+    if store.exists(spark, f"{progress}/_SUCCESS"):
+        emitted = spark.read.parquet(progress).agg(F.max("last_window")).collect()[0][0]
+    begin = start if emitted is None else datetime.fromtimestamp(emitted, timezone.utc) + timedelta(hours=1)
     if begin > done:
         return 0
+    polls = store.read_history(spark, f"{root}/polls", begin - timedelta(hours=hours), done)
     windows = windows_between(polls, begin, done, hours)
     (windows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_end").parquet(out))
+     .partitionBy("window_end").parquet(f"{root}/windows"))
+    spark.range(1).select(F.lit(int(done.timestamp())).cast("long").alias("last_window")).write.mode("append").parquet(progress)
     return int((done - begin) / timedelta(hours=1)) + 1
 
 
