@@ -1,7 +1,7 @@
 """Published jobs: each takes a session and the folder holding the tables.
 
 Every function here reads the stored tables from ``folder`` and returns the
-DataFrame of one report or table, lazily (nothing is collected). They are
+DataFrame of one report or table. Intermediate tables are written on the way. They are
 the entry points a scheduler or notebook calls; the operators they compose
 live in ``snapboard.operators``.
 """
