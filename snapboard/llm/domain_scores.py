@@ -1,13 +1,16 @@
 """How much more a text resembles a target corpus than the corpus at large.
 
 Two word-pair models are counted, one over the target texts and one over all texts. They
-are matched: one vocabulary, one set of pairs and the same smoothing. A word's loss is its
+are matched: the same words, the same pairs and the same smoothing. A word's loss is its
 negative log-probability after the word before it, and a text's score is the mean, over its words, of the
 target model's loss less the background model's. The lower, the more like the target.
 
-All texts are counted. What tasks hold for scoring has a fixed size: the
-``VOCABULARY`` most frequent words (others count as one unknown word) and the pairs above
-the least count that leaves at most ``PAIRS`` of them. Rarer pairs are scored by their words.
+Every word and every pair counts. A loss is that of an unseen word, plus what the word's own count changes, plus
+what the pair's count changes. These changes are one table by word or pair. Its most frequent
+rows, of a fixed number, go to every task, which adds them up in place; a text's other words and pairs are
+joined with the rest of the table. So no join has a frequent key, and no task holds what grows with the corpus.
+
+Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -20,126 +23,144 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapboard.llm.frames import free_name
 from snapboard.llm.words import ALPHANUMERIC, find_words, hash_words, text_blocks
 from snapboard.session import stored
 
-VOCABULARY = 1 << 14
-PAIRS = 1 << 20
+#: Words and pairs whose changes every task holds.
+HELD = 1 << 20
 #: Weight of the pair's own frequency against that of the word alone.
 PAIR_WEIGHT = 0.6
-#: Code of the word before a text's first.
-START = VOCABULARY + 1
+#: Stands for the word before a text's first.
+START = 0x5851F42D4C957F2D
 
 
 @dataclass
 class Models:
-    """``words``: sorted hashes, whose places from 1 are the words' codes. ``losses``: for each code, its loss by
-    itself in the target and the background. ``pairs``: sorted codes of pairs, with both losses in ``pair_losses``."""
+    """``unseen``: an unseen word's loss in the target and the background. ``held``: sorted keys of the most frequent words and
+    pairs, with the changes of both losses in ``held_changes``. ``others``: (key, target, background) of all others."""
 
-    words: np.ndarray
-    losses: np.ndarray
-    pairs: np.ndarray
-    pair_losses: np.ndarray
+    unseen: np.ndarray
+    held: np.ndarray
+    held_changes: np.ndarray
+    others: DataFrame
 
 
-def _codes(words: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and code of each word, and the code of its pair with the word before; 0 is the unknown word."""
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and hash of each word, and the hash of the word before."""
     starts, ends, rows = find_words(data, bounds, ALPHANUMERIC)
-    if not len(rows) or not len(words):
-        codes = np.zeros(len(rows), np.int64)
-    else:
-        hashes = hash_words(data, starts, ends).view(np.int64)
-        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        codes = np.where(words[at] == hashes, at + 1, 0)
-    before = np.full(len(codes), START)
-    before[1:] = np.where(rows[1:] == rows[:-1], codes[:-1], START)
-    return rows, codes, before * (VOCABULARY + 2) + codes
-
-
-def _frequent(counts: DataFrame, most: int, least: int = 1) -> DataFrame:
-    """The rows of the highest ``n``, down to the least value that leaves at most ``most`` rows."""
-    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).where(F.col("n") >= least)
-    running = sizes.withColumn("above", F.sum("rows").over(Window.orderBy(F.desc("n"))))
-    lowest = running.where(F.col("above") <= most).agg(F.min("n")).first()[0]
-    return counts.where(F.col("n") >= lowest) if lowest is not None else counts.limit(0)
+    words = hash_words(data, starts, ends).view(np.int64)
+    before = np.full(len(words), START)
+    before[1:] = np.where(rows[1:] == rows[:-1], words[:-1], START)
+    return rows, words, before
 
 
-def _tally(keys: np.ndarray, target: np.ndarray) -> pa.RecordBatch:
-    distinct, which = np.unique(keys, return_inverse=True)
-    n, n_target = np.bincount(which), np.bincount(which, target)
-    return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n), pa.array(n_target.astype(np.int64))], ["key", "n", "n_target"])
+def _pair(before, word):
+    """The key of a pair, from arrays."""
+    return before << 1 ^ word
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(key, n): the occurrences of each word in all texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, bounds in text_blocks(batch.column("text")):
-                starts, ends, _ = find_words(data, bounds, ALPHANUMERIC)
-                yield _tally(hash_words(data, starts, ends).view(np.int64), np.zeros(len(starts))).select(["key", "n"])
+def _frequent(counts: DataFrame, most: int) -> int:
+    """The least ``n`` from which on there are at most ``most`` rows."""
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows"))
+    running = sizes.withColumn("above", F.sum("rows").over(Window.orderBy(F.desc("n"))))
+    lowest = running.where(F.col("above") <= most).agg(F.min("n")).first()[0]
+    return lowest if lowest is not None else (1 << 63) - 1
 
-    return texts.select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-
-def fit(texts: DataFrame, target: str) -> Models:
-    """Both models from ``texts`` (text, and a boolean ``target``: whether it also belongs to the target corpus)."""
-    words = np.sort(_frequent(stored(count_words(texts), "word-counts"), VOCABULARY).select("key").toArrow()["key"].to_numpy())
+def count_pairs(texts: DataFrame, target: str) -> DataFrame:
+    """(before, word, n, n_target): the occurrences of each pair in all texts and in the target's."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             belongs = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for first, data, bounds in text_blocks(batch.column(0)):
-                rows, codes, pairs = _codes(words, data, bounds)
-                # words by themselves have negative keys
-                yield _tally(np.concatenate([-1 - codes, pairs]), np.tile(belongs[first + rows], 2))
-
-    counts = stored(
-        texts.select("text", target).mapInArrow(counted, "key long, n long, n_target long")
-        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")),
-        "pair-counts",
+                rows, words, before = _words(data, bounds)
+                _, at, which = np.unique(_pair(before, words), return_index=True, return_inverse=True)
+                n, n_target = np.bincount(which), np.bincount(which, belongs[first + rows]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[at], words[at], n, n_target)], ["before", "word", "n", "n_target"])
+
+    counts = texts.select("text", target).mapInArrow(counted, "before long, word long, n long, n_target long")
+    return counts.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+
+
+def fit(texts: DataFrame, target: str, held: int = HELD) -> Models:
+    """Both models from ``texts`` (text, and a boolean ``target``: whether it also belongs to the target corpus)."""
+    pairs = stored(count_pairs(texts, target), "pair-counts")
+    sums = [F.sum("n").alias("n"), F.sum("n_target").alias("n_target")]
+    words = stored(pairs.groupBy("word").agg(*sums), "word-counts")
+    distinct, n, n_target = words.agg(F.count(F.lit(1)), *[F.coalesce(x, F.lit(0)) for x in sums]).first()
+    # each word counts once more than it occurs, and so does an unseen one
+    sizes = {"n_target": n_target + distinct + 1, "n": n + distinct + 1}
+
+    first = pairs.where(F.col("before") == START).groupBy(F.col("before").alias("word")).agg(*sums)
+    earlier = words.union(first).select(F.col("word").alias("before"), F.col("n").alias("before_n"), F.col("n_target").alias("before_n_target"))
+    own = words.select("word", F.col("n").alias("word_n"), F.col("n_target").alias("word_n_target"))
+
+    def change(name: str):
+        after = F.col(name) / F.greatest(F.col(f"before_{name}"), F.lit(1))
+        alone = (F.col(f"word_{name}") + 1) / F.lit(float(sizes[name]))
+        return -F.log1p(PAIR_WEIGHT / (1 - PAIR_WEIGHT) * after / alone)
+
+    key = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
+    of_pairs = pairs.join(earlier, "before").join(own, "word").select(key.alias("key"), "n", change("n_target").alias("target"), change("n").alias("background"))
+    of_words = words.select(F.col("word").alias("key"), "n", -F.log1p("n_target"), -F.log1p("n"))
+    changes = stored(of_pairs.union(of_words), "loss-changes")
+
+    least = _frequent(changes, held)
+    frequent = changes.where(F.col("n") >= least).orderBy("key").toArrow()
+    return Models(
+        -np.log((1 - PAIR_WEIGHT) / np.array([sizes["n_target"], sizes["n"]], float)), frequent["key"].to_numpy(),
+        np.stack([frequent["target"].to_numpy(), frequent["background"].to_numpy()], axis=1).reshape(-1, 2),
+        changes.where(F.col("n") < least).select("key", "target", "background"),
     )
-    single = counts.where("key < 0").toArrow()
-    frequent = _frequent(counts.where("key >= 0"), PAIRS, least=2).orderBy("key").toArrow()
-
-    alone = np.zeros((VOCABULARY + 2, 2))
-    code = -1 - single["key"].to_numpy()
-    alone[code, 0], alone[code, 1] = single["n_target"].to_numpy(), single["n"].to_numpy()
-    chance = (alone + 1) / (alone + 1).sum(axis=0)
-    pairs = frequent["key"].to_numpy()
-    together = np.stack([frequent["n_target"].to_numpy(), frequent["n"].to_numpy()], axis=1).astype(float).reshape(-1, 2)
-    before, code = pairs // (VOCABULARY + 2), pairs % (VOCABULARY + 2)
-    # a text's first word follows START, whose count is that of the texts' pairs with it
-    alone[START] = [together[before == START, i].sum() for i in (0, 1)]
-    after = PAIR_WEIGHT * together / np.maximum(alone[before], 1) + (1 - PAIR_WEIGHT) * chance[code]
-    return Models(words, -np.log((1 - PAIR_WEIGHT) * chance), pairs, -np.log(after))
 
 
 def score(documents: DataFrame, models: Models) -> DataFrame:
-    """``documents`` with ``n_words``, ``target_loss``, ``background_loss`` (means per word) and their ``difference``.
+    """``documents`` without their text, with ``n_words``, ``target_loss``, ``background_loss`` (means per word) and their ``difference``.
 
     A text without words, or a null one, has no losses: the three columns are null.
     """
-    names = ["target_loss", "background_loss", "difference"]
-    own = documents.drop("n_words", *names)
-    schema = own.withColumns({"n_words": F.lit(0).cast("long")} | {name: F.lit(None).cast("double") for name in names}).schema
+    own = documents.drop("n_words", "target_loss", "background_loss", "difference")
+    names = [name for name in own.columns if name != "text"]
+    row, others, target, background = (free_name(name, own) for name in ("row", "others", "target", "background"))
+    added = {"n_words": F.lit(0).cast("long"), target: F.lit(0.0), background: F.lit(0.0), others: F.array().cast("array<long>")}
+    schema = own.select(*names).withColumns(added).schema
+
+    held, held_changes = models.held, models.held_changes
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, total = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, 2))
+            left, left_rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, data, bounds in text_blocks(batch.column("text")):
-                rows, codes, pairs = _codes(models.words, data, bounds)
-                losses = models.losses[codes]
-                if len(models.pairs):
-                    at = np.minimum(np.searchsorted(models.pairs, pairs), len(models.pairs) - 1)
-                    known = models.pairs[at] == pairs
-                    losses[known] = models.pair_losses[at[known]]
+                rows, words, before = _words(data, bounds)
                 part = slice(first, first + len(bounds) - 1)
                 n[part] = np.bincount(rows, minlength=len(bounds) - 1)
-                for i in (0, 1):
-                    total[part, i] = np.bincount(rows, losses[:, i], len(bounds) - 1)
-            target, background = (total / np.maximum(n, 1)[:, None]).T
-            columns = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n), *columns], schema.names)
-
-    return own.mapInArrow(scored, schema)
+                for keys in (words, _pair(before, words)):
+                    known = np.zeros(len(keys), bool)
+                    if len(held):
+                        at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+                        known = held[at] == keys
+                        for i in (0, 1):
+                            total[part, i] += np.bincount(rows[known], held_changes[at[known], i], len(bounds) - 1)
+                    left.append(keys[~known])
+                    left_rows.append(first + rows[~known])
+            keys, rows = np.concatenate(left), np.concatenate(left_rows)
+            order = np.argsort(rows, kind="stable")
+            cuts = np.searchsorted(rows[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+            columns = [pa.array(n), pa.array(total[:, 0]), pa.array(total[:, 1]), pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[order]))]
+            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in names], *columns], schema.names)
+
+    # stored, so that each row keeps its number
+    sums = stored(own.mapInArrow(summed, schema).withColumn(row, F.monotonically_increasing_id()), "text-losses")
+    rest = (
+        sums.select(F.col(row).alias("of"), F.explode(others).alias("key")).join(models.others, "key")
+        .groupBy("of").agg(F.sum("target").alias("rest_target"), F.sum("background").alias("rest_background"))
+    )
+    rest = rest.select(F.struct("*").alias("rest"))
+    joined = sums.drop(others).join(rest, F.col(row) == F.col("rest.of"), "left")
+    loss = lambda i, name, more: F.when(F.col("n_words") > 0, float(models.unseen[i]) + (F.col(name) + F.coalesce(F.col(f"rest.{more}"), F.lit(0.0))) / F.col("n_words"))
+    return joined.select(
+        *names, "n_words", loss(0, target, "rest_target").alias("target_loss"), loss(1, background, "rest_background").alias("background_loss")
+    ).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

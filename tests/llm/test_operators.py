@@ -191,6 +191,34 @@ def test_models_tell_held_out_texts_apart(spark):
     assert mean(True) < mean(False)
 
 
+def test_domain_scores_count_every_word_and_pair(spark, documents, texts):
+    """Rare words and pairs count like frequent ones, whichever of them the tasks hold."""
+    word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    own = [word.findall(lowered(text or "")) for text in texts]
+    single, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for i, words in enumerate(own):
+        for side in ([0, 1] if i % 2 else [1]):
+            single[side].update([*words, *[None] * bool(words)])
+            pairs[side].update(zip([None, *words], words))
+    distinct = len(single[1]) - 1
+    sizes = [sum(n for w, n in counts.items() if w is not None) + distinct + 1 for counts in single]
+
+    def loss(side, before, w):
+        return -np.log(0.6 * pairs[side][before, w] / max(single[side][before], 1) + 0.4 * (single[side][w] + 1) / sizes[side])
+
+    new = "neverseen " + " ".join(own[20])
+    more = documents.select("doc_id", "text").union(spark.createDataFrame([(None, new), (None, new)], "doc_id long, text string"))
+    for held in (0, 40, 1 << 20):
+        models = domain_scores.fit(documents.selectExpr("text", "doc_id % 2 = 1 as good"), "good", **{"held": held} if held < 1 << 20 else {})
+        rows = domain_scores.score(more, models).collect()
+        assert len(rows) == len(texts) + 2
+        for row in rows:
+            words = word.findall(new) if row.doc_id is None else own[row.doc_id]
+            assert row.n_words == len(words)
+            for side, got in enumerate((row.target_loss, row.background_loss)):
+                assert got == (pytest.approx(np.mean([loss(side, a, b) for a, b in zip([None, *words], words)])) if words else None)
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     sized = with_sizes(none)
