@@ -6,7 +6,8 @@ byte leads nowhere, some pieces are certain by then; each node has their number
 failure link to the node for what is left of the word. So a word takes time in proportion to
 its length, and the only work per step is an addition.
 
-The vocabulary marks pieces that end a word. Words are runs of digits, letters and characters beyond
+The vocabulary marks pieces that end a word. Where the last piece found has no marked form, it counts without
+the mark. Words are runs of digits, letters and characters beyond
 ASCII, or runs of other visible characters, with A-Z as a-z.
 """
 
@@ -88,8 +89,11 @@ class PieceCounter:
         step, fail, popped, node, total = self.step, self.fail, self.popped, 0, 0
         for symbol in (*word, END):
             while (following := step.get(node * 257 + symbol)) is None:
+                if not node:
+                    # at the end mark, all bytes are in pieces
+                    return total if symbol == END else 1
                 total += popped[node]
-                node = fail[node] if node else -1
+                node = fail[node]
                 if node < 0:
                     return 1
             node = following

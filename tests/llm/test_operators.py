@@ -162,10 +162,14 @@ def test_piece_counts(spark, documents):
         while rest:
             size = max((len(p) for p in pieces if rest[:len(p)] == p), default=0)
             if not size:
-                n = 1
+                n = n if rest == (END,) else 1
                 break
             rest, n = rest[size:], n + 1
         assert counter.count(word) == n
+    # every byte with and without the mark, as in a public vocabulary, and a longer piece without it
+    counter = PieceCounter([(b, *end) for b in range(256) for end in ((), (END,))] + [tuple("ür".encode())])
+    assert [counter.count(word.encode()) for word in ("für", "fü", "ür", "f")] == [2, 3, 1, 1]
+    assert PieceCounter([(97,), (97, 98, 99)]).count(b"ab") == 1 and PieceCounter([(97,), (97, 97, 99)]).count(b"aaa") == 3
     assert count_pieces(documents, pieces).where("text is null or text = ''").agg({"n_pieces": "sum"}).first()[0] == 0
 
 
