@@ -37,7 +37,7 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 def _blocks(vectors: DataFrame, prefix: str, parts: int) -> DataFrame:
     """Vectors of one length packed into ``parts`` blocks, each one row."""
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
         matrix = np.array(group["vector"].tolist(), np.int64)
@@ -61,7 +61,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
     rise, fall = np.maximum(queries * (width - 1), 0).sum(axis=1), np.minimum(queries * (width - 1), 0).sum(axis=1)
     for query, query_id, bounds, up, down in zip(queries, query_ids, corner, rise, fall):
         own = ids != query_id
-        if k < len(ids) - 1:
+        if k <= np.count_nonzero(own):
             least = np.partition(bounds[own], -k)[-k] + down
             own &= bounds + up >= least
         left = np.flatnonzero(own)
@@ -82,7 +82,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables are (vec_id, vector of whole numbers). A query's own vec_id is no answer to it, nor are
     vectors of another length. Fewer than k answers come where there are fewer. Products
     are exact while below 2**53.
+
+    Equal rows count once. Rows of one vec_id with different vectors are each a candidate, so this vec_id can have
+    several ranks; as a query, the vec_id has the least of its vectors.
     """
+    vectors = vectors.select("vec_id", "vector").distinct()
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     parts = lambda rows: max(1, -(-rows // BLOCK))
     blocks = parts(vectors.count())
     # most vectors have one length, so queries are sent to each block by its number rather than by the length alone

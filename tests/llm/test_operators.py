@@ -17,7 +17,7 @@ from snapboard.llm import domain_scores, toxicity
 from snapboard.llm.leaked_passages import find_leaks
 from snapboard.llm.mixture import draw, mixed_texts, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
-from snapboard.llm.nearest_vectors import nearest, whole_vectors
+from snapboard.llm.nearest_vectors import nearest, search_block, whole_vectors
 from snapboard.llm.perspectives import rotate
 from snapboard.llm.piece_counts import END, PieceCounter, count_pieces
 from snapboard.llm.repeated_lines import drop_repeated_lines
@@ -127,6 +127,15 @@ def test_mixture(documents, texts):
     assert all(len(re.findall(f"[^{SPACE}]+", row.text)) == row.taken for row in mixed)
 
 
+def test_nearest_vectors_with_repeated_rows(spark):
+    rows = [(1, [3, 1])] * 10 + [(2, [1, 1])] * 2 + [(3, [2, 0]), (4, [0, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(map(tuple, nearest(vectors, vectors.where("vec_id < 3"), k=3).collect()))
+    assert found == [(1, 1, 3, 6), (1, 2, 2, 4), (1, 3, 4, 1), (2, 1, 1, 4), (2, 2, 3, 2), (2, 3, 4, 1)]
+    same = np.ones((10, 2), np.int64)
+    assert list(search_block(same[:1], np.array([1]), same, np.array([1] * 8 + [5, 6]), 5)) == [(1, 5, 2), (1, 6, 2)]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=4).round(1)]) for i in range(300)]
