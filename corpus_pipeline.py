@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapboard.llm import toxicity
+from snapboard.llm.frames import join_side
 from snapboard.llm.leaked_passages import find_leaks
-from snapboard.llm.mixture import draw, mixed_texts, source_targets, with_sizes
+from snapboard.llm.mixture import draw, mixed_texts, number_rows, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
 from snapboard.llm.queries import SOURCE_WEIGHTS, held_out, table
 from snapboard.llm.repeated_lines import drop_repeated_lines
@@ -32,7 +33,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the least doc_id stays."""
+    """Of each group of near copies the document with the least doc_id stays.
+
+    Rows that share a doc_id are one document, and the one with the least text stays. Rows without a doc_id all stay.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        row = F.struct("text", *[name for name in docs.columns if name != "text"])
+        once = docs.join(join_side(repeated), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(row).alias("row")).select("row.*")
+        docs = docs.join(join_side(repeated), "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
     copies = stored(near_copy_groups(docs).where("doc_id <> component_id").select("doc_id"), "near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,6 +53,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents as often as their source's target asks, with their output shard and place in it."""
+    docs = number_rows(docs)
     sized = stored(with_sizes(docs), "document-sizes")
     targets = stored(source_targets(sized, SOURCE_WEIGHTS, share=1.5, most=2), "source-targets")
     return mixed_texts(docs, draw(sized, targets))

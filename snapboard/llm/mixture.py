@@ -11,6 +11,9 @@ hypergeometric law, every shard gets the same number of blocks, and no block is
 shards. Within a shard the documents are in random order. All random orders are hashes
 of ids and ``seed``, so another run gives the same mix.
 
+Each row is a document of its own, also if its doc_id is null or that of other rows: rows are told apart by
+a number, ``ROW``. Rows without a doc_id are put in order by this number instead.
+
 Only rows of a few numbers per document are shuffled. The trees and targets work on one
 row for each block and source.
 """
@@ -28,12 +31,23 @@ from snapboard.session import stored
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1 << 18
 SHARD_BLOCKS = 8
+#: The column with the rows' numbers.
+ROW = "mixture_row"
+
+
+def number_rows(documents: DataFrame) -> DataFrame:
+    """``documents`` with a number for each row, stored so that it stays the same."""
+    return stored(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def with_sizes(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, size): the number of words of each document; a null text has none."""
+    """(doc_id, source, size, ``ROW``): the number of words of each document; a null text has none.
+
+    Documents that ``number_rows`` hasn't numbered are numbered here; the result should then be stored.
+    """
+    number = F.col(ROW) if ROW in documents.columns else F.monotonically_increasing_id()
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return documents.select("doc_id", "source", size.alias("size"))
+    return documents.select("doc_id", "source", size.alias("size"), number.alias(ROW))
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -64,12 +78,16 @@ def _random(seed: int, *columns: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
+def _random_row(seed: int, *columns: Column | str) -> Column:
+    return F.when(F.col("doc_id").isNotNull(), _random(seed, "doc_id", *columns)).otherwise(_random(seed, ROW, *columns))
+
+
 def _before(amount: str, window: Window) -> Column:
     return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def draw(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """(doc_id, round, taken, shard, place) for each document in the mix.
+    """(doc_id, round, taken, shard, place, ``ROW``) for each document in the mix.
 
     ``round`` is 0, or 1 for the second time, and so on. ``taken`` is the document's size, or
     less for the one where its source's target is met: then its first words are taken.
@@ -77,8 +95,8 @@ def draw(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     counts = F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCK_WORDS)).cast("long")
     goals = targets.select(F.col("source").alias("of"), "source_size", "target", counts.alias("blocks"))
     documents = sized.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target",
-        F.pmod(_random(seed, "doc_id"), F.col("blocks")).alias("block"),
+        "doc_id", ROW, "source", "size", "source_size", "target",
+        F.pmod(_random_row(seed), F.col("blocks")).alias("block"),
     ).where("size > 0")
 
     rounds = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1))
@@ -91,12 +109,12 @@ def draw(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     blocks = stored(shard_blocks(blocks.select("source", "block", "round", "quota"), seed + 2), "mixture-blocks")
 
     # blocks have a bounded number of words, so no window here holds a whole source
-    within = Window.partitionBy("source", "block", "round").orderBy(_random(seed + 3, "doc_id", "round"), "doc_id")
-    picked = documents.select("doc_id", "source", "size", "block").alias("d").join(
+    within = Window.partitionBy("source", "block", "round").orderBy(_random_row(seed + 3, "round"), "doc_id", ROW)
+    picked = documents.select("doc_id", ROW, "source", "size", "block").alias("d").join(
         blocks.alias("b"), F.expr("d.source <=> b.source and d.block = b.block")
-    ).select("doc_id", "d.source", "d.block", "size", "round", "quota", "shard")
+    ).select("doc_id", ROW, "d.source", "d.block", "size", "round", "quota", "shard")
     return picked.withColumn("taken", F.least("size", F.col("quota") - _before("size", within))).where("taken > 0").select(
-        "doc_id", "round", "taken", "shard", _random(seed + 4, "doc_id", "round").alias("place")
+        "doc_id", "round", "taken", "shard", _random_row(seed + 4, "round").alias("place"), ROW
     )
 
 
@@ -113,13 +131,13 @@ def shard_blocks(blocks: DataFrame, seed: int) -> DataFrame:
 
 
 def mixed_texts(documents: DataFrame, picks: DataFrame) -> DataFrame:
-    """``documents`` in the mix, once for each round that takes them, with ``shard`` and ``place``.
+    """``documents``, numbered by ``number_rows``, in the mix: once for each round that takes them, with ``shard`` and ``place``.
 
     A text taken in part keeps its first words, with single spaces between them.
     """
-    taken = picks.select(F.col("doc_id").alias("picked_id"), "taken", "shard", "place")
+    taken = picks.select(ROW, "taken", "shard", "place")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     cut = F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), " ")
     own = documents.drop("taken", "shard", "place")
     text = F.when(F.regexp_count("text", F.lit(WORD)) > F.col("taken"), cut).otherwise(F.col("text"))
-    return own.join(taken, F.col("doc_id") == F.col("picked_id")).withColumn("text", text).drop("picked_id")
+    return own.join(taken, ROW).withColumn("text", text).drop(ROW)

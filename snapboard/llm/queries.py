@@ -15,7 +15,7 @@ from snapboard.llm import domain_scores as domain
 from snapboard.llm import toxicity
 from snapboard.llm.frames import join_side
 from snapboard.llm.leaked_passages import find_leaks
-from snapboard.llm.mixture import draw, source_targets, with_sizes
+from snapboard.llm.mixture import ROW, draw, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
 from snapboard.llm.nearest_vectors import nearest, whole_vectors
 from snapboard.llm.perspectives import rotate
@@ -80,15 +80,16 @@ SOURCE_WEIGHTS = (5, 2, 1)
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from every document.
 
-    The mix has 1.5 times the words of all documents, and no source more than twice.
+    The mix has 1.5 times the words of all documents, and no source more than twice. Each row is
+    a document of its own, also if its doc_id is null or repeated.
     Columns: doc_id, size, source_size, target (of its source), taken (repeats counted).
     """
     sized = stored(with_sizes(table(spark, folder, "documents")), "document-sizes")
     targets = stored(source_targets(sized, SOURCE_WEIGHTS, share=1.5, most=2), "source-targets")
-    taken = draw(sized, targets).groupBy(F.col("doc_id").alias("picked_id")).agg(F.sum("taken").alias("taken"))
+    taken = draw(sized, targets).groupBy(ROW).agg(F.sum("taken").alias("taken"))
     return (
         sized.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-        .join(taken, F.col("doc_id") == F.col("picked_id"), "left")
+        .join(taken, ROW, "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
 

@@ -13,13 +13,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from snapboard.llm import domain_scores, toxicity
 from snapboard.llm.leaked_passages import find_leaks
-from snapboard.llm.mixture import draw, mixed_texts, source_targets, with_sizes
+from snapboard.llm.mixture import draw, mixed_texts, number_rows, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
 from snapboard.llm.nearest_vectors import nearest, search_block, whole_vectors
 from snapboard.llm.perspectives import rotate
 from snapboard.llm.piece_counts import END, PieceCounter, count_pieces
+from snapboard.llm.queries import source_mixture
 from snapboard.llm.repeated_lines import drop_repeated_lines
 from snapboard.llm.repeated_passages import drop_repeated_passages
 
@@ -115,6 +117,7 @@ def test_repeated_passages(documents, texts):
 
 
 def test_mixture(documents, texts):
+    documents = number_rows(documents)
     sized = with_sizes(documents).cache()
     targets = source_targets(sized, (5, 2, 1), share=1.5, most=2).cache()
     rows = {row.source: row for row in targets.collect()}
@@ -127,6 +130,27 @@ def test_mixture(documents, texts):
     assert all(len(re.findall(f"[^{SPACE}]+", row.text)) == row.taken for row in mixed)
 
 
+def test_mixture_takes_rows_with_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None if i % 3 == 0 else i % 7, f"{'word ' * (i + 1)}", "ab"[i % 2]) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = source_mixture(spark, str(tmp_path)).collect()
+    assert sorted(row.size for row in found) == list(range(1, 41))
+    assert all(row.taken <= 2 * row.size for row in found)
+    for of in {row.source_size for row in found}:
+        own = [row for row in found if row.source_size == of]
+        assert abs(sum(row.taken for row in own) - own[0].target) <= 1
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), "").collect()
+    assert sum(len(row.text.split()) for row in mixed) == sum(row.taken for row in found)
+    assert any(row.doc_id is None for row in mixed)
+
+
+def test_near_copy_stage_keeps_one_row_of_each_id(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "other words"), (None, "no id"), (None, "no id"), (3, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], *rows[2:5]]))
+
+
 def test_nearest_vectors_with_repeated_rows(spark):
     rows = [(1, [3, 1])] * 10 + [(2, [1, 1])] * 2 + [(3, [2, 0]), (4, [0, 1])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
