@@ -10,6 +10,8 @@ one array can't hold a corpus. So strings are first brought together by content:
 2. The stretches that are left are dealt out by name. Each task sorts the suffixes that start a string, to the depth of
    ``length`` bytes and equal ones by document. The suffix before one in this order is then its previous factor: where
    both agree to the full depth, the string occurred earlier.
+   A name with many bytes, such as that of a passage in a third of all documents, isn't sorted in one task: its equal
+   stretches are reduced to the first document's, and the strings of those are dealt out by their own hash.
 3. The spans found are gathered by document and cut out.
 
 Texts are bytes of UTF-8. Rows with a null doc_id keep their text, and so do texts shorter than ``length``. Rows
@@ -32,6 +34,8 @@ from snapboard.session import stored
 LENGTH, GRAM = 50, 16
 #: Bytes whose suffixes are sorted at a time.
 SORTED_BYTES = 4 << 20
+#: Bytes of the stretches of one name that one task sorts.
+NAME_BYTES = 1 << 18
 #: Enough for few stretches to share a name by chance, in a corpus of 100 TB too. Less to shuffle than 64.
 NAME_BITS = 48
 
@@ -139,7 +143,32 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield sort(pa.Table.from_batches(waiting))
 
 
-def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _repeats_of_large_names(pieces: DataFrame, length: int) -> DataFrame:
+    """Spans (doc_id, start, end) that occurred earlier, from (doc_id, name, at, piece) of names with any number of stretches."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [hash_bytes(np.frombuffer(piece.as_buffer(), np.uint8), length).view(np.int64) for piece in batch.column("piece")]
+            counts = np.array([len(x) for x in hashes], np.int64)
+            owner = pa.array(np.repeat(np.arange(len(counts)), counts))
+            own = [batch.column(name).take(owner) for name in ("name", "digest", "least")]
+            offsets = pa.array(_ranges(np.zeros(len(counts), np.int64), counts))
+            yield pa.RecordBatch.from_arrays([*own, offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *hashes]))], ["name", "digest", "least", "offset", "string"])
+
+    pieces = pieces.withColumn("digest", F.xxhash64("piece"))
+    once = stored(pieces.groupBy("name", "digest").agg(F.min("doc_id").alias("least"), F.min("piece").alias("piece")), "distinct-stretches")
+    found = once.mapInArrow(strings, "name long, digest long, least long, offset long, string long")
+    earliest = found.groupBy("name", "string").agg(F.min("least").alias("first"), F.max("least").alias("last")).where("first < last")
+    hits = found.join(earliest, ["name", "string"]).where("least > first").select("name", "digest", F.col("least").alias("doc_id"), "offset")
+    # whatever a later document shares with the first of its stretch is repeated in full
+    copies = pieces.join(once.select("name", "digest", "least"), ["name", "digest"]).where("doc_id > least")
+    start = F.col("at") + F.col("offset")
+    return copies.select("doc_id", F.col("at").alias("start"), (F.col("at") + F.octet_length("piece")).alias("end")).union(
+        pieces.join(hits, ["name", "digest", "doc_id"]).select("doc_id", start, start + length)
+    )
+
+
+def repeated_spans(documents: DataFrame, texts: DataFrame, length: int, name_bytes: int = NAME_BYTES) -> DataFrame:
     """(doc_id, start, end): the bytes of ``texts`` (doc_id, text) found in an earlier one; spans may overlap.
 
     ``documents`` has at least the same rows. The passages are cut from it and not from ``texts``, so that a
@@ -179,10 +208,18 @@ def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataF
                 )
 
     pieces = documents.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(cut, "doc_id long, name long, at long, piece binary")
-    return pieces.repartition("name").sortWithinPartitions("name").mapInArrow(lambda batches: _repeats(batches, length), "doc_id long, start long, end long")
+    pieces = stored(pieces, "shared-stretches")
+    sizes = pieces.groupBy("name").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+    large = stored(sizes.where(F.col("bytes") > name_bytes).select("name"), "large-names")
+    others = None
+    if not large.isEmpty():
+        others = _repeats_of_large_names(pieces.join(join_side(large), "name", "left_semi"), length)
+        pieces = pieces.join(join_side(large), "name", "left_anti").select("doc_id", "name", "at", "piece")
+    spans = pieces.repartition("name").sortWithinPartitions("name").mapInArrow(lambda batches: _repeats(batches, length), "doc_id long, start long, end long")
+    return spans.union(others) if others is not None else spans
 
 
-def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, length: int = LENGTH, name_bytes: int = NAME_BYTES) -> DataFrame:
     """(doc_id, n_bytes, removed, kept) for each row of ``documents`` (doc_id long, text).
 
     ``removed`` has the maximal runs of removed bytes, as ``start`` and ``end``; ``kept`` is what is left, as bytes,
@@ -194,7 +231,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
     first = stored(digest.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-copies")
     copies = stored(digest.join(first, ["a", "b"]).where("doc_id > first_id").select("doc_id").distinct(), "text-copies")
     named = documents.where(F.col("doc_id").isNotNull())
-    spans = repeated_spans(named, texts.join(join_side(copies), "doc_id", "left_anti"), length)
+    spans = repeated_spans(named, texts.join(join_side(copies), "doc_id", "left_anti"), length, name_bytes)
     # a copy is repeated from its first byte to its last
     every = spans.union(copies.select("doc_id", F.lit(0).cast("long"), F.lit((1 << 31) - 1).cast("long")))
     found = every.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))

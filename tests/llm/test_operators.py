@@ -102,9 +102,11 @@ def test_near_copies(documents, texts):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
-def test_repeated_passages(documents, texts):
+@pytest.mark.parametrize("sizes", [{}, {"name_bytes": 0}, {"name_bytes": 1000}])
+def test_repeated_passages(documents, texts, sizes):
+    """The same passages go, whichever names are too large for one task."""
     first = {}
-    rows = {row.doc_id: row for row in drop_repeated_passages(documents).collect()}
+    rows = {row.doc_id: row for row in drop_repeated_passages(documents, **sizes).collect()}
     assert len(rows) == len(texts) and sum(len(row.removed) for row in rows.values()) > 20
     for i, text in enumerate(texts):
         data = (text or "").encode()
