@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapboard.llm import centroids
 from snapboard.llm import domain_scores as domain
 from snapboard.llm import toxicity
 from snapboard.llm.frames import join_side
@@ -19,6 +20,7 @@ from snapboard.llm.mixture import ROW, draw, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
 from snapboard.llm.nearest_vectors import nearest, whole_vectors
 from snapboard.llm.perspectives import rotate
+from snapboard.llm.phrases import collocations
 from snapboard.llm.piece_counts import count_pieces, read_vocabulary
 from snapboard.llm.repeated_lines import drop_repeated_lines
 from snapboard.llm.repeated_passages import drop_repeated_passages
@@ -151,3 +153,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = drop_repeated_passages(table(spark, folder, "documents"))
     n_removed = F.col("n_bytes") - F.octet_length("kept")
     return kept.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the 64-component vectors, after three rounds.
+
+    Components count as floor(64 x). Columns: vec_id, cluster, distance (squared), cluster_inertia and inertia (the distances
+    summed over the cluster and over all), centroid_sha256 (of the centroid's components, joined by commas).
+    """
+    vectors = whole_vectors(table(spark, folder, "embeddings"), 64).where(F.size("vector") == 64)
+    assigned, found = centroids.cluster(vectors, k=16, rounds=3)
+    sums = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())  # at most sixteen rows
+    rows = [(number, sums.get(number, 0), sum(sums.values()), ",".join(map(str, centroid))) for number, centroid in enumerate(found.tolist())]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that occur most beyond chance, of those found 100 times or more.
+
+    Columns: lang, rank, phrase, a (its occurrences), l and r (those of its parts), n (all words of the language), score.
+    """
+    return collocations(table(spark, folder, "documents"), top=2000, least=100)

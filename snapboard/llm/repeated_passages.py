@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapboard.llm.frames import join_side
-from snapboard.llm.words import GOLDEN, hash_bytes, hash_words, mixed, text_blocks
+from snapboard.llm.words import GOLDEN, hash_bytes, hash_words, mixed, ranges, text_blocks
 from snapboard.session import stored
 
 LENGTH, GRAM = 50, 16
@@ -77,11 +77,6 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, document: np.ndarray,
     return found
 
 
-def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All whole numbers from each first, so many as its count, one after another."""
-    return np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
-
-
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Spans (doc_id, start, end) that occurred earlier, from stretches sorted by name."""
 
@@ -106,14 +101,14 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         changes = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1], [True]]))
         once = once[np.repeat(np.diff(changes) > 1, np.diff(changes))]
         counts = np.diff(bounds) - length + 1
-        starts = _ranges(bounds[once], counts[once])
+        starts = ranges(bounds[once], counts[once])
         found = np.zeros(len(data) + 1, bool)
         found[starts] = repeated_starts(data, starts, np.repeat(document[once], counts[once]), length)
         # whatever a later document shares with the first of its stretch is repeated in full
         later = document > document[own]
         full = np.flatnonzero(later)
         part = np.flatnonzero(~later)
-        places = _ranges(bounds[own[part]], counts[part])
+        places = ranges(bounds[own[part]], counts[part])
         owner = np.repeat(part, counts[part])
         hit = found[places]
         edge = np.ones(len(places), bool)
@@ -152,7 +147,7 @@ def _repeats_of_large_names(pieces: DataFrame, length: int) -> DataFrame:
             counts = np.array([len(x) for x in hashes], np.int64)
             owner = pa.array(np.repeat(np.arange(len(counts)), counts))
             own = [batch.column(name).take(owner) for name in ("name", "digest", "least")]
-            offsets = pa.array(_ranges(np.zeros(len(counts), np.int64), counts))
+            offsets = pa.array(ranges(np.zeros(len(counts), np.int64), counts))
             yield pa.RecordBatch.from_arrays([*own, offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *hashes]))], ["name", "digest", "least", "offset", "string"])
 
     pieces = pieces.withColumn("digest", F.xxhash64("piece"))
@@ -201,7 +196,7 @@ def repeated_spans(documents: DataFrame, texts: DataFrame, length: int, name_byt
                 found = np.isin(both(row, name), both(owner, names[wanted[0]:wanted[-1]]))
                 row, name, at, sizes = row[found], name[found], at[found], count[found] + length - 1
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
-                bytes_ = pa.py_buffer(data[_ranges(bounds[row] + at, sizes)])
+                bytes_ = pa.py_buffer(data[ranges(bounds[row] + at, sizes)])
                 pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int64)), bytes_]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(first + row)), pa.array(name), pa.array(at), pieces], ["doc_id", "name", "at", "piece"]

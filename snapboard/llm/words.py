@@ -115,3 +115,8 @@ def hash_grams(words: np.ndarray, rows: np.ndarray, *steps: int) -> tuple[np.nda
     for step in steps:
         total = total * GOLDEN + words[at + step]
     return mixed(total), at
+
+
+def ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All whole numbers from each first, so many as its count, one after another."""
+    return np.arange(counts.sum()) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
