@@ -5,9 +5,9 @@ to the overlapping node. Each word of a text adds one to the longest edge that s
 ``most_words`` words or to the end of its piece. Shorter sequences aren't counted in the texts. Their
 counts are the flow out of their nodes: the edges that go on from there, and those that end there with a piece.
 
-Most edges are rare and could never be part of a frequent phrase. So words and pairs are counted first, by hash, and a
-bitmap of fixed size tells every task which of them are frequent. At any other word or pair an edge
-ends as if its piece did. The bitmap may keep a rare pair, but it never misses a frequent one, so no count of a frequent phrase changes.
+Most edges are rare and could never be part of a frequent phrase. So pairs and triples of words are counted first, by hash, and a
+bitmap of fixed size tells every task which of them are frequent. At any other pair or triple an edge
+ends as if its piece did. The bitmap may keep a rare one, but it never misses a frequent one, so no count of a frequent phrase changes.
 
 A phrase whose whole flow goes on to one longer phrase, or comes from one, lies on an unbranched path. Such
 paths are compacted: the longer phrase stays.
@@ -34,9 +34,9 @@ _inside[list(b" \t")] = False
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 
-#: Bits of the hashes that words and pairs are counted by.
+#: Bits of the hashes that pairs and triples are counted by.
 KEY_BITS = 48
-#: Bits of the bitmap of frequent words and pairs (16 MB), and of the parts that Spark makes of it.
+#: Bits of the bitmap of frequent pairs and triples (16 MB), and of the parts that Spark makes of it.
 MAP_BITS, PART_BITS = 27, 15
 
 
@@ -51,15 +51,15 @@ def _key(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - KEY_BITS)).view(np.int64)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap in which each word and pair with ``least`` occurrences or more has its bit set. ``texts`` is (group, text)."""
+def frequent_grams(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap in which each pair and triple with ``least`` occurrences or more has its bit set. ``texts`` is (group, text)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch.column("group").to_numpy().view(np.uint64)
             for first, data, bounds in text_blocks(batch.column("text")):
                 *_, pieces, words = _words(data, bounds, groups[first:])
-                keys, n = np.unique(_key(np.concatenate([words, hash_grams(words, pieces, 0, 1)[0]])), return_counts=True)
+                keys, n = np.unique(_key(np.concatenate([hash_grams(words, pieces, 0, 1)[0], hash_grams(words, pieces, 0, 1, 2)[0]])), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     counts = texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -74,10 +74,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def longest_edges(texts: DataFrame, bitmap: np.ndarray, most_words: int) -> DataFrame:
-    """(lang, phrase, size, n): how many words start each longest edge. ``texts`` is (lang, group, text).
-
-    Words that aren't frequent start the empty phrase.
-    """
+    """(lang, phrase, size, n): how many words start each longest edge. ``texts`` is (lang, group, text)."""
 
     def known(hashes: np.ndarray) -> np.ndarray:
         place = _key(hashes) & ((1 << MAP_BITS) - 1)
@@ -89,15 +86,14 @@ def longest_edges(texts: DataFrame, bitmap: np.ndarray, most_words: int) -> Data
             found, hashes, counts = [], [], []
             for first, data, bounds in text_blocks(batch.column("text")):
                 starts, ends, rows, pieces, words = _words(data, bounds, groups[first:])
-                pairs, at = hash_grams(words, pieces, 0, 1)
-                goes_on = np.zeros(len(words), bool)
-                goes_on[at] = known(pairs)
-                alive = known(words)
-                size = alive.astype(np.int64)
-                edge = np.where(alive, words, groups[first:][rows])
+                pair, triple = np.zeros((2, len(words)), bool)
+                for goes_on, steps in ((pair, (0, 1)), (triple, (0, 1, 2))):
+                    grams, at = hash_grams(words, pieces, *steps)
+                    goes_on[at] = known(grams)
+                size, edge, alive = np.ones(len(words), np.int64), words.copy(), np.ones(len(words), bool)
                 for step in range(1, most_words):
                     alive[-step:] = False
-                    alive[:-step] &= goes_on[step - 1:-1]
+                    alive[:-step] &= pair[:-1] if step == 1 else triple[step - 2:-2]
                     size += alive
                     edge[:-step] = np.where(alive[:-step], mixed(edge[:-step] * GOLDEN + words[step:]), edge[:-step])
                 edge, one, n = np.unique(edge, return_index=True, return_counts=True)
@@ -127,7 +123,7 @@ def phrase_counts(documents: DataFrame, least: int = 100, most_words: int = 5) -
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("group"), "text")
-    edges = longest_edges(texts, frequent_pairs(texts.select("group", "text"), least), most_words)
+    edges = longest_edges(texts, frequent_grams(texts.select("group", "text"), least), most_words)
     nodes = edges.select("lang", "phrase", "n", F.explode(F.sequence(F.lit(0), "size")).alias("words"))
     flow = nodes.groupBy("lang", F.expr("substring_index(phrase, ' ', words)").alias("phrase"), F.col("words").alias("size")).agg(F.sum("n").alias("n"))
     return flow.where((F.col("n") >= least) | (F.col("size") == 0))

@@ -51,7 +51,7 @@ def test_collocations(spark, monkeypatch):
     for top, least in ((5, 4), (1000, 2)):
         assert sorted(map(tuple, collocations(documents, top, least).collect())) == plain_collocations(rows, top, least)
     # a full bitmap, by which all rare pairs seem frequent, changes nothing
-    monkeypatch.setattr(phrases, "frequent_pairs", lambda *_: np.full(1 << phrases.MAP_BITS - 3, 255, np.uint8))
+    monkeypatch.setattr(phrases, "frequent_grams", lambda *_: np.full(1 << phrases.MAP_BITS - 3, 255, np.uint8))
     assert sorted(map(tuple, collocations(documents, 1000, 4).collect())) == plain_collocations(rows, 1000, 4)
 
 
