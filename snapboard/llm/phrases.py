@@ -62,7 +62,8 @@ def frequent_grams(texts: DataFrame, least: int) -> np.ndarray:
                 keys, n = np.unique(_key(np.concatenate([hash_grams(words, pieces, 0, 1)[0], hash_grams(words, pieces, 0, 1, 2)[0]])), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
-    counts = texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # most keys are rare, so summing them up before the shuffle as well would only take memory
+    counts = texts.mapInArrow(counted, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     place = F.col("key").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
     parts = counts.groupBy(F.shiftright(place, PART_BITS).alias("part")).agg(
         F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << PART_BITS) - 1))).alias("bits")
