@@ -45,12 +45,13 @@ def exact_long(text: Column | str) -> Column:
     fraction or outside bigint, gives null.
     """
     t = _c(text)
-    pattern = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
-    part = lambda i: F.regexp_extract(t, pattern, i)
-    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
-    # the digits without closing zeros, and the power of ten that they are multiplied by
-    kept = F.rtrim(digits, F.lit("0"))
-    power = F.coalesce(part(4).try_cast("int"), F.when(part(4) == "", F.lit(0))) - F.length(part(3)) + F.length(digits) - F.length(kept)
-    number = t.rlike(pattern) & (F.length(part(2)) + F.length(part(3)) > 0)
-    written = F.concat(part(1), kept, F.repeat(F.lit("0"), F.least(power, F.lit(20))))
-    return F.when(number & (kept == ""), F.lit(0).cast("bigint")).when(number & (power >= 0), written.try_cast("bigint"))
+    # nearly all numbers are plain runs of digits
+    plain = t.rlike("^[0-9]{1,18}$")
+    exponent = "(?:[eE][+-]?[0-9]+)?$"
+    number = t.rlike(r"^[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*" + exponent)
+    zero = t.rlike("^[+-]?[0.]*" + exponent)
+    # a whole number with more digits between its outer zeros is too large, and one with fewer is an exact decimal
+    short = t.rlike(r"^[+-]?[0.]*(?:[0-9]\.?){1,19}[0.]*" + exponent)
+    value = t.try_cast("decimal(38,19)")
+    whole = short & (value != 0) & (value == F.floor(value))
+    return F.when(plain, t.cast("bigint")).when(number, F.when(zero, F.lit(0).cast("bigint")).when(whole, value.try_cast("bigint")))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the four ASCII separators that Python's
-# str.strip also removes; (?U) makes \s match Unicode white space.
 # a private-use character, which has no case
 ASIDE = "\uf131"
+# Cherokee is the one script whose small letters fold to capitals
+CHEROKEE = {small: small - 0xAB70 + 0x13A0 for small in range(0xAB70, 0xABC0)} | {small: small - 8 for small in range(0x13F8, 0x13FE)}
+# Unicode white space plus the four ASCII separators that Python's
+# str.strip also removes; (?U) makes \s match Unicode white space.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
@@ -27,7 +29,8 @@ def casefold(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     upper = F.upper(F.translate(c, "ı", ASIDE))
-    return F.translate(F.lower(F.replace(upper, F.lit("ẞ"), F.lit("SS"))), "ς" + ASIDE, "σı")
+    small, folded = ("".join(map(chr, letters)) for letters in (CHEROKEE, CHEROKEE.values()))
+    return F.translate(F.lower(F.replace(upper, F.lit("ẞ"), F.lit("SS"))), "ς" + ASIDE + small, "σı" + folded)
 
 
 def guild_key(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Iterable, Sequence
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,6 +153,59 @@ def with_rank(df: DataFrame, order: Sequence[SortKey | str], by: Sequence[str] =
     return joined.select(*[c for c in df.columns if c != name], F.col("__rank").alias(name))
 
 
+#: ``percentile_approx`` is off by at most one in so many places.
+ACCURACY = 10_000
+
+
+def order_statistics(
+    df: DataFrame,
+    value: str,
+    wanted: Sequence[tuple[float, Callable[[Column], Sequence[Column]]]],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The values at given places in ascending order, without sorting the rows.
+
+    ``wanted`` holds, for each selection, the share of rows below it, and a function from the
+    number of rows to the exact places, from 1, which lie within a row or so of that share. All selections
+    have equally many places. Columns: ``by``, ``n`` (rows of the group), ``i`` (which selection), ``found`` (an
+    array of its values). Nulls are ignored, and an empty group has no row.
+
+    A sketch gives a narrow range around each share. Values below a range are only counted, and those in it are
+    counted by value, so a value that many rows share is one row. The places are then read off these few counts.
+    """
+    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+    reach = 10 / ACCURACY
+    borders = [min(1.0, max(0.0, share + side)) for share, _ in wanted for side in (-reach, reach)]
+    ranges = data.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("__v", borders, ACCURACY).alias("__borders"))
+    if by:
+        ranged = data.join(ranges, [*by])
+    else:
+        ranged = data.select("__v", ranges.select(F.struct("*")).scalar().alias("__range")).select("__v", "__range.*")
+    v, border = F.col("__v"), F.col("__borders")
+    side = [F.when(v < border[2 * i], -1).when(v > border[2 * i + 1], 1).otherwise(0) for i in range(len(wanted))]
+    counts = (
+        ranged.select(*by, "n", "__v", F.posexplode(F.array(*side)).alias("i", "__side"))
+        .groupBy(*by, "n", "i", "__side", F.when(F.col("__side") == 0, v).alias("__value"))
+        .agg(F.count(F.lit(1)).alias("__rows"), F.min("__v").alias("__least"), F.max("__v").alias("__most"))
+    )
+    upto = F.sum("__rows").over(Window.partitionBy(*by, "i").orderBy("__side", "__value"))
+    running = counts.withColumn("__upto", upto)
+    # next to a range, the last value below it and the first above it are known as well
+    known = F.when(F.col("__side") < 0, F.col("__most")).otherwise(F.col("__least"))
+    places = [[place.cast("bigint") for place in exact(F.col("n"))] for _, exact in wanted]
+    found = []
+    for at in range(len(places[0])):
+        place = F.get(F.array(*[own[at] for own in places]), F.col("i"))
+        sure = (
+            (F.col("__side") == 0) | ((F.col("__side") < 0) & (place == F.col("__upto")))
+            | ((F.col("__side") > 0) & (place == F.col("__upto") - F.col("__rows") + 1))
+        )
+        here = (F.col("__upto") >= place) & (F.col("__upto") - F.col("__rows") < place)
+        checked = F.when(sure, known).otherwise(F.raise_error(F.lit("a place lies outside its range")).cast("double"))
+        found.append(F.max(F.when(here, checked)))
+    return running.groupBy(*by, "n", "i").agg(F.array(*found).alias("found"))
+
+
 def quantiles(
     df: DataFrame,
     value: str,
@@ -161,36 +214,16 @@ def quantiles(
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per group and prob.
 
-    Columns: ``by``, ``p`` (double), ``n`` (bigint), ``q`` (double). The k-th
-    smallest values are found through ``with_position``, so no group's values
-    are ever held in one buffer. Nulls are ignored. Equal values are ordered by a
-    hash of their rows, so that a frequent one is split over several partitions.
+    Columns: ``by``, ``p`` (double), ``n`` (bigint), ``q`` (double). Nulls are ignored. See ``order_statistics``.
     """
-    row = F.xxhash64(*[F.col(c) for c in df.columns])
-    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"), row.alias("__tie"))
-    positioned = with_position(data, [asc("__v"), asc("__tie")], by=by, name="__i")
-    sizes = positioned.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    probs_df = sizes.select(
-        *by, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    )
-    h = (F.col("n") - 1) * F.col("p")
-    wanted = probs_df.select(
-        *by, "n", "p",
-        (F.floor(h) + 1).cast("bigint").alias("__lo"),
-        (F.ceil(h) + 1).cast("bigint").alias("__hi"),
-        (h - F.floor(h)).alias("__t"),
-    )
-    picks = wanted.select(*by, "n", "p", "__t", F.explode(F.array_distinct(F.array("__lo", "__hi"))).alias("__i"),
-                          "__lo", "__hi")
-    joined = picks.join(positioned, [*by, "__i"])
-    agg = joined.groupBy(*by, "p", "n", "__t").agg(
-        F.max(F.when(F.col("__i") == F.col("__lo"), F.col("__v"))).alias("__a"),
-        F.max(F.when(F.col("__i") == F.col("__hi"), F.col("__v"))).alias("__b"),
-    )
-    a, b, t = F.col("__a"), F.col("__b"), F.col("__t")
+    around = lambda p: lambda n: (F.floor((n - 1) * p) + 1, F.ceil((n - 1) * p) + 1)
+    found = order_statistics(df, value, [(p, around(p)) for p in probs], by)
+    p = F.get(F.array(*[F.lit(float(p)) for p in probs]), F.col("i"))
+    a, b = F.col("found")[0], F.col("found")[1]
+    t = (F.col("n") - 1) * F.col("p") - F.floor((F.col("n") - 1) * F.col("p"))
     # the interpolation used by NumPy's "linear" method, and the mean of the
     # two middle values for a median
     lerp = F.when(F.col("p") == 0.5, (a + b) / 2).when(t >= 0.5, b - (b - a) * (1 - t)).otherwise(
         a + (b - a) * t
     )
-    return agg.select(*by, "p", "n", F.when(a == b, a).otherwise(lerp).alias("q"))
+    return found.withColumn("p", p).select(*by, "p", "n", F.when(a == b, a).otherwise(lerp).alias("q"))

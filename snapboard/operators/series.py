@@ -1,10 +1,10 @@
 """Score history and guild time series.
 
 Score history scores every baseline account at every event poll. Guild
-series carry each member's last values forward across the guild's polls
-without building a poll x member grid: every member row is expanded over
-the run of guild polls up to the member's next sighting (``sequence`` +
-``explode`` over poll numbers), so the output is produced directly and no
+series sum the members' latest values at each poll, from the changes of
+each member alone. Where the members themselves are wanted at every poll of
+their guild, each row is expanded over the run of polls up to the member's
+next sighting (``sequence`` + ``explode`` over poll numbers), so no
 join ever pairs all members with all polls. Race series place each guild on
 a shared axis the same way, with a zero run before the guild appears.
 """
@@ -28,18 +28,17 @@ KEY = ["discord_id", "ei_name"]
 HISTORY_COLUMNS = ["timestamp", "discord_id", "ei_name", "se_gain", "eb_gain", "prestiges", "score", "rank"]
 
 
-def score_history(
+def poll_scores(
     history: DataFrame,
     baseline: DataFrame,
     as_of: datetime,
     settings: Settings = DEFAULT_SETTINGS,
     round_factor: bool = True,
 ) -> DataFrame:
-    """Gains, score and score rank of each baseline account at each event poll.
+    """Gains and score of each baseline account at each event poll.
 
     max_eb is taken over the whole baseline. With ``round_factor=False`` the
-    handicap is used unrounded (the recap's form). rank is SQL RANK within
-    each poll by score descending, nulls last.
+    handicap is used unrounded (the recap's form).
     """
     polls = event_range(history, as_of, settings)
     base = baseline.select(
@@ -51,14 +50,18 @@ def score_history(
     max_eb = baseline.agg(F.max("earnings_bonus")).scalar()
     j = polls.join(base, KEY, "inner")
     factor = handicap(max_eb, avg_eb(F.col("b_eb"), F.col("earnings_bonus")), settings.handicap_power, round_factor)
-    scored = j.select(
+    return j.select(
         "timestamp", *KEY,
         (F.col("soul_eggs") - F.col("b_se")).alias("se_gain"),
         (F.col("earnings_bonus") - F.col("b_eb")).alias("eb_gain"),
         (F.col("num_prestiges") - F.col("b_pr")).cast("int").alias("prestiges"),
         factor.alias("__f"),
     ).withColumn("score", score_expr(F.col("se_gain"), F.col("__f"), settings)).drop("__f")
-    ranked = with_rank(scored, [desc("score")], by=["timestamp"], name="rank")
+
+
+def score_history(scores: DataFrame) -> DataFrame:
+    """``poll_scores`` with SQL RANK within each poll by score descending, nulls last."""
+    ranked = with_rank(scores, [desc("score")], by=["timestamp"], name="rank")
     return ranked.withColumn("rank", F.col("rank").cast("int")).select(*HISTORY_COLUMNS)
 
 
@@ -96,14 +99,17 @@ def _guild_polls(members: DataFrame) -> DataFrame:
     )
 
 
-def member_forward_fill(hist_guild: DataFrame) -> DataFrame:
+def member_forward_fill(scores: DataFrame, board: DataFrame) -> DataFrame:
     """Each member's latest values at every guild poll from its first sighting on.
 
+    ``scores`` are ``poll_scores``, and guilds are the accounts' current ones on ``board``.
+
     Rows: (guild_key, timestamp, member) for every poll of the guild at or
     after the member's first row; ``observed`` marks polls where the member
     itself was seen. No expiry after the member's last row.
     """
-    members = hist_guild.withColumn("guild_key", guild_key("guild")).where(F.col("guild_key") != "")
+    guilds = board.select(*KEY, guild_key("guild").alias("guild_key")).where(F.col("guild_key") != "")
+    members = scores.join(guilds, KEY)
     polls = _guild_polls(members)
     numbered = join_per_key(members, polls, ["guild_key", "timestamp"], KEY)
     w = Window.partitionBy("guild_key", *KEY).orderBy("idx")
@@ -119,24 +125,36 @@ def member_forward_fill(hist_guild: DataFrame) -> DataFrame:
     )
 
 
-def guild_series(filled: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per guild and poll: summed gains and the size-adjusted score of filled members.
+def guild_series(scores: DataFrame, board: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per guild and poll: summed gains and the size-adjusted score, every member counting with its latest values.
 
-    n = members scoring above 0, or all members so far when none does (at
-    least 1); score = rint(sum(score) / n ^ g).
+    ``scores`` are ``poll_scores``, and guilds are the accounts' current ones on ``board``. n = members scoring above 0, or all
+    members so far when none does (at least 1); score = rint(sum(score) / n ^ g).
+
+    No member is carried over polls at which it wasn't seen. Each of its rows becomes the change from its row before;
+    the changes are summed per guild and poll, and then added up along the guild's polls. Doubles are summed
+    as decimals, since their running totals would gather rounding errors.
     """
-    agg = filled.groupBy("guild_key", "timestamp").agg(
-        F.sum("se_gain").alias("se_gain"),
-        F.sum("eb_gain").alias("eb_gain"),
-        F.count(F.lit(1)).alias("members"),
-        F.count_if(F.col("score") > 0).alias("__pos"),
-        F.sum(F.coalesce(F.col("score"), F.lit(0)).cast("bigint")).alias("__sum"),
-        F.sum(F.col("prestiges").cast("bigint")).alias("prestiges"),
-    )
+    guilds = board.select(*KEY, guild_key("guild").alias("guild_key")).where(F.col("guild_key") != "")
+    decimal = lambda name: F.coalesce(F.col(name).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+    score = F.coalesce(F.col("score"), F.lit(0)).cast("bigint")
+    values = {
+        "se_gain": decimal("se_gain"), "eb_gain": decimal("eb_gain"), "members": F.lit(1).cast("bigint"),
+        "__pos": (score > 0).cast("bigint"), "__sum": score, "prestiges": F.coalesce(F.col("prestiges"), F.lit(0)).cast("bigint"),
+    }
+    now = scores.join(guilds, KEY).select("guild_key", "timestamp", *KEY, *[value.alias(name) for name, value in values.items()])
+    before = Window.partitionBy("guild_key", *KEY).orderBy("timestamp")
+    change = lambda name: F.col(name) - F.coalesce(F.lag(name).over(before), F.lit(0).cast(now.schema[name].dataType))
+    changes = now.select("guild_key", "timestamp", *[change(name).alias(name) for name in values])
+    polls = changes.groupBy("guild_key", "timestamp").agg(*[F.sum(name).cast(now.schema[name].dataType).alias(name) for name in values])
+    # a guild has one row for each poll of the event at most
+    so_far = Window.partitionBy("guild_key").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    total = polls.select("guild_key", "timestamp", *[F.sum(name).over(so_far).alias(name) for name in values])
     n = F.greatest(F.when(F.col("__pos") == 0, F.col("members")).otherwise(F.col("__pos")), F.lit(1))
-    return agg.withColumn("n", n.cast("bigint")).withColumn(
-        "score", round_long(F.col("__sum") / F.pow(F.col("n"), F.lit(settings.guild_power)))
-    ).drop("__pos", "__sum")
+    return total.withColumn("n", n.cast("bigint")).select(
+        "guild_key", "timestamp", F.col("se_gain").cast("double").alias("se_gain"), F.col("eb_gain").cast("double").alias("eb_gain"), "members", "prestiges",
+        "n", round_long(F.col("__sum") / F.pow(F.col("n"), F.lit(settings.guild_power))).alias("score"),
+    )
 
 
 def race(series: DataFrame, value: str, axis: DataFrame, standings: DataFrame,

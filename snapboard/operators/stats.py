@@ -2,21 +2,20 @@
 
 The population is the competitor board with strength tiers; "active" means
 ``prestiges_gain > 0``. Every statistic is an aggregate or an ordered pass
-that Spark distributes: global orderings go through ``with_position``
-(a distributed sort, never a single-task window over all rows), exact quantiles
-through ``quantiles``.
+that Spark distributes: global orderings go through a distributed sort, never a
+single-task window over all rows, and exact quantiles through ``order_statistics``, without a sort.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapboard.functions.tiers import MAJOR_TIERS
 from snapboard.operators.gains import top_k
-from snapboard.operators.ordering import asc, desc, quantiles, with_position
+from snapboard.operators.ordering import asc, desc, order_statistics, quantiles, with_position
 
 TIE = [asc("discord_id"), asc("ei_name"), asc("guild")]
 
@@ -26,13 +25,20 @@ def clipped_gain() -> Column:
 
 
 def gain_gini(active: DataFrame) -> DataFrame:
-    """Gini of clipped SE gains: (2 sum(i x) - (n + 1) T) / (n T), 0 when n or T is 0."""
+    """Gini of clipped SE gains: (2 sum(i x) - (n + 1) T) / (n T), 0 when n or T is 0.
+
+    Each sort partition sums up its own rows by their place in it; the rows before it are added afterwards.
+    """
     x = active.select("discord_id", "ei_name", "guild", clipped_gain().alias("x"))
-    pos = with_position(x, [asc("x")] + TIE, name="i")
-    agg = pos.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("t"),
-        F.sum(F.col("i") * F.col("x")).alias("ix"),
+    # the upper bits of the id are the partition, the lower 33 the place in it
+    placed = x.orderBy("x", F.xxhash64("discord_id", "ei_name", "guild")).select("x", F.monotonically_increasing_id().alias("id"))
+    place = F.col("id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    parts = placed.groupBy(F.shiftright("id", 33).alias("part")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("x").alias("sum"), F.sum(place * F.col("x")).alias("weighted")
+    )
+    earlier = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    agg = parts.withColumn("earlier", earlier).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("n"), F.sum("sum").alias("t"), F.sum(F.col("weighted") + F.col("earlier") * F.col("sum")).alias("ix"),
     )
     n, t = F.col("n"), F.col("t")
     gini = F.when((n == 0) | F.coalesce(t, F.lit(0.0)).eqNullSafe(0.0), F.lit(0.0)).otherwise(
@@ -44,28 +50,25 @@ def gain_gini(active: DataFrame) -> DataFrame:
 def top_share(active: DataFrame, pcts=(0.05, 0.10)) -> DataFrame:
     """Share (in %) of clipped gains held by the largest k = max(1, floor(n * pct)).
 
-    One ordered pass numbers the values largest first; a single aggregate
-    then sums the values whose place is within each k.
+    The kth largest value is selected; the values above it are summed, and it stands for the rest of the k.
     """
-    x = active.select("discord_id", "ei_name", "guild", clipped_gain().alias("x"))
-    pos = with_position(x, [desc("x")] + TIE, name="i")
-    n = x.agg(F.count(F.lit(1))).scalar()
-    ks = [F.greatest(F.lit(1), F.floor(n * F.lit(float(p)))).cast("bigint") for p in pcts]
-    sums = pos.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("t"),
-        *[F.sum(F.when(F.col("i") <= k, F.col("x"))).alias(f"top{j}") for j, k in enumerate(ks)],
+    x = active.select(clipped_gain().alias("x"))
+    size = lambda n, pct: F.greatest(F.lit(1), F.floor(n * F.lit(float(pct)))).cast("bigint")
+    least = order_statistics(x, "x", [(1 - pct, lambda n, pct=pct: [n - size(n, pct) + 1]) for pct in pcts])
+    borders = least.agg(F.max("n").alias("n"), *[F.max(F.when(F.col("i") == i, F.col("found")[0])).alias(f"least{i}") for i in range(len(pcts))])
+    border = lambda i: borders.select(f"least{i}").scalar()
+    above = [F.col("x") > border(i) for i in range(len(pcts))]
+    sums = x.agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("t"),
+        *[F.count_if(over).alias(f"over{i}") for i, over in enumerate(above)],
+        *[F.sum(F.when(over, F.col("x")).otherwise(0.0)).alias(f"sum{i}") for i, over in enumerate(above)],
     ).where(F.col("n") > 0)
-    cells = [
-        F.struct(
-            F.lit(float(p)).alias("pct"),
-            k.alias("k"),
-            F.when(F.col("t") == 0, F.lit(0.0))
-            .otherwise(F.col(f"top{j}") / F.col("t") * F.lit(100.0))
-            .alias("share"),
-        )
-        for j, (p, k) in enumerate(zip(pcts, ks))
-    ]
+    cells = []
+    for i, pct in enumerate(pcts):
+        k = size(F.col("n"), pct)
+        top = F.col(f"sum{i}") + (k - F.col(f"over{i}")) * border(i)
+        share = F.when(F.col("t") == 0, F.lit(0.0)).otherwise(top / F.col("t") * F.lit(100.0))
+        cells.append(F.struct(F.lit(float(pct)).alias("pct"), k.alias("k"), share.alias("share")))
     return sums.select(F.inline(F.array(*cells)))
 
 
@@ -344,21 +347,16 @@ def summary_over_active(competitors: DataFrame) -> DataFrame:
 
 def active_medians(active: DataFrame) -> DataFrame:
     """One row: median growth % and truncated median prestiges over active rows (null if none)."""
-    g = quantiles(active, "se_gain_pct", [0.5]).select(F.col("q").alias("median_growth"))
-    p = quantiles(active.withColumn("pg", F.col("prestiges_gain").cast("double")), "pg", [0.5]).select(
-        F.col("q").cast("bigint").alias("median_prestiges")
-    )
-    return active.agg(F.count(F.lit(1)).alias("__n")).select(
-        g.select("median_growth").scalar().alias("median_growth"),
-        p.select("median_prestiges").scalar().alias("median_prestiges"),
-    )
+    measures = {"growth": F.col("se_gain_pct"), "prestiges": F.col("prestiges_gain").cast("double")}
+    values = active.select(F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("v")) for name, value in measures.items()])).alias("m")).select("m.*")
+    middle = quantiles(values, "v", [0.5], by=["measure"])
+    of = lambda name: F.max(F.when(F.col("measure") == name, F.col("q")))
+    return middle.agg(of("growth").alias("median_growth"), of("prestiges").cast("bigint").alias("median_prestiges"))
 
 
-def community_stats(competitors: DataFrame, active: DataFrame) -> DataFrame:
-    """Recap tiles; one row, or none without competitors."""
+def community_stats(competitors: DataFrame, med: DataFrame, gini: DataFrame) -> DataFrame:
+    """Recap tiles; one row, or none without competitors. ``med`` and ``gini`` are those of the active ones."""
     s = summary_over_active(competitors).where(F.col("competitors") > 0)
-    med = active_medians(active)
-    gini = gain_gini(active).select("gini")
     return s.select(
         F.col("active").cast("bigint").alias("active"),
         F.coalesce(F.col("se_gained"), F.lit(0.0)).alias("se_gained"),
@@ -367,16 +365,13 @@ def community_stats(competitors: DataFrame, active: DataFrame) -> DataFrame:
         med.select("median_growth").scalar().alias("median_growth"),
         med.select("median_prestiges").scalar().alias("median_prestiges"),
         F.coalesce(F.col("te_gained"), F.lit(0)).cast("bigint").alias("te_gained"),
-        gini.scalar().alias("gini"),
+        gini.select("gini").scalar().alias("gini"),
     )
 
 
-def executive_summary(competitors: DataFrame, active: DataFrame) -> DataFrame:
-    """Recap headline; no row when nobody is active."""
+def executive_summary(competitors: DataFrame, med: DataFrame, gini: DataFrame, shares: DataFrame) -> DataFrame:
+    """Recap headline; no row when nobody is active. ``med``, ``gini`` and ``shares`` (``top_share``) are those of the active ones."""
     s = summary_over_active(competitors).where(F.col("active") > 0)
-    med = active_medians(active)
-    gini = gain_gini(active).select("gini")
-    shares = top_share(active)
 
     def share(p: float) -> Column:
         return shares.where(F.col("pct") == p).select("share").scalar()
@@ -390,7 +385,7 @@ def executive_summary(competitors: DataFrame, active: DataFrame) -> DataFrame:
         "top_gainer", "most_prestiges", "top_climber",
         F.col("te_gained").cast("bigint").alias("te_total"),
         F.col("te_earners").cast("bigint").alias("te_earners"),
-        gini.scalar().alias("gini"),
+        gini.select("gini").scalar().alias("gini"),
         share(0.05).alias("top5_share"),
         share(0.10).alias("top10_share"),
     )

@@ -2,7 +2,7 @@
 
 ``Competition`` binds the general operators to the stored tables and a clock.
 Each derived DataFrame is built once per object. The shared intermediates
-(scores, matches, boards, standings, score history, filled members) are
+(scores, matches, boards, standings, score history, guild series) are
 written as tables into a run folder under the session's shared checkpoint
 folder: every report that
 reads them starts from the stored rows instead of re-reading the history,
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapboard.functions.tiers import major_name, major_order, tier_index, tier_label
-from snapboard.operators import guilds, matching, scoring, series, snapshots
+from snapboard.operators import guilds, matching, scoring, series, snapshots, stats
 from snapboard.session import stored, use_utc
 from snapboard.settings import DEFAULT_SETTINGS, Settings
 from snapboard.sources import tables
@@ -95,22 +95,26 @@ class Competition:
         return self._keep(guilds.guild_standings(self.open_board, self.settings))
 
     # series ------------------------------------------------------------------
-    def score_history(self, round_factor: bool = True) -> DataFrame:
-        """Score history of baseline accounts over the event polls (checkpointed per form)."""
-        key = f"_score_history_{round_factor}"
-        if key not in self.__dict__:
-            self.__dict__[key] = self._keep(
-                series.score_history(self.history, self.baseline, self.as_of, self.settings, round_factor)
-            )
-        return self.__dict__[key]
+    @cached_property
+    def poll_scores(self) -> DataFrame:
+        """Scores of baseline accounts at every event poll."""
+        return self._keep(series.poll_scores(self.history, self.baseline, self.as_of, self.settings))
+
+    @cached_property
+    def score_history(self) -> DataFrame:
+        """``poll_scores`` with ranks."""
+        return self._keep(series.score_history(self.poll_scores))
 
-    def members(self, round_factor: bool = True) -> DataFrame:
-        """Forward-filled guild members over the score history."""
-        key = f"_members_{round_factor}"
-        if key not in self.__dict__:
-            hist = series.history_with_guild(self.score_history(round_factor), self.open_board)
-            self.__dict__[key] = self._keep(series.member_forward_fill(hist))
-        return self.__dict__[key]
+    @cached_property
+    def guild_series(self) -> DataFrame:
+        return self._keep(series.guild_series(self.poll_scores, self.open_board, self.settings))
+
+    @cached_property
+    def final_score_race(self) -> DataFrame:
+        """Guild scores with the unrounded handicap on each guild's own polls, with the standings' rank."""
+        scores = series.poll_scores(self.history, self.baseline, self.as_of, self.settings, round_factor=False)
+        ranks = self.standings.select("guild_key", F.col("rank").alias("guild_rank"))
+        return series.guild_series(scores, self.open_board, self.settings).join(ranks, "guild_key").select("guild_key", "guild_rank", "timestamp", "score")
 
     @cached_property
     def competitor_standings(self) -> DataFrame:
@@ -138,6 +142,16 @@ class Competition:
         """Competitors who gained at least one prestige."""
         return self.competitors.where(F.col("prestiges_gain") > 0)
 
+    @cached_property
+    def medians(self) -> DataFrame:
+        """One row: medians over active competitors."""
+        return self._keep(stats.active_medians(self.active))
+
+    @cached_property
+    def gini(self) -> DataFrame:
+        """One row: the Gini coefficient of active competitors' gains."""
+        return self._keep(stats.gain_gini(self.active))
+
     def role_tiers(self) -> DataFrame:
         return self.competitors.select(
             "discord_id", "ei_name", "idx_start", "idx_end", "label_start", "label_end",

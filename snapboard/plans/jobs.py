@@ -154,24 +154,20 @@ def recap_reports(comp: Competition) -> dict[str, DataFrame]:
     gem = stats.hidden_gem(comp.active)
     limit = comp.settings.category_rows
     act, allc = comp.active, comp.competitors
-    members = comp.members(round_factor=False)
-    race = series.guild_series(members).join(
-        comp.standings.select("guild_key", F.col("rank").alias("guild_rank")), "guild_key"
-    ).select("guild_key", "guild_rank", "timestamp", "score")
     blank = F.regexp_replace("guild", r"(?U)[\s\x1c-\x1f]", "") == ""
     return {
         "final_leaderboard": open_board.where(F.col("rank") <= comp.settings.report_rows).select(
             "rank", "discord_id", "ei_name", "discord_name", "guild", "se_start", "se_end", "se_gain", "score"
         ),
         "competition_summary": stats.competition_summary(allc, comp.competitor_standings),
-        "final_score_race": race,
+        "final_score_race": comp.final_score_race,
         "mer_vs_score": open_board.select(
             "discord_id", "ei_name", F.col("mer_end").alias("mer"), "score",
             F.when(blank, F.lit("Unregistered")).otherwise(F.col("guild")).alias("guild"),
         ),
         "score_histogram": stats.score_histogram(allc),
-        "community_stats": stats.community_stats(allc, act),
-        "executive_summary": stats.executive_summary(allc, act),
+        "community_stats": stats.community_stats(allc, comp.medians, comp.gini),
+        "executive_summary": stats.executive_summary(allc, comp.medians, comp.gini, stats.top_share(act)),
         "top_total_gain": stats.category_board(act, F.col("se_gain"), limit),
         "top_prestiges": stats.category_board(act, F.col("prestiges_gain"), limit),
         "top_efficiency": stats.category_board(act, stats.efficiency(), limit),
@@ -240,16 +236,14 @@ def site_publish(spark: SparkSession, folder: str, as_of: datetime = S.final_as_
         comp = Competition(history, registration_sync(spark, folder), as_of)
         board = stored(comp.phase_board(), "site-board")
         standings = stored(guilds.guild_standings(board, comp.settings), "site-standings")
-        filled = stored(series.guild_series(comp.members()), "site-series")
-        axis = comp.score_history().select("timestamp").distinct()
         site = {
             "guild_standings": standings,
             "leaderboard": board,
             "guild_members": guilds.guild_roster(board, standings, comp.settings),
-            "guild_score_race": series.race(filled, "score", axis, standings),
-            "guild_prestige_race": series.race(filled, "prestiges", axis, standings),
-            "player_series": series.player_series(history, comp.score_history(), as_of, comp.settings),
-            "guild_series": filled,
+            "guild_score_race": series.race(comp.guild_series, "score", comp.poll_scores, standings),
+            "guild_prestige_race": series.race(comp.guild_series, "prestiges", comp.poll_scores, standings),
+            "player_series": series.player_series(history, comp.score_history, as_of, comp.settings),
+            "guild_series": comp.guild_series,
             "data_freshness": snapshots.data_freshness(history, as_of),
         }
         for name, table in site.items():

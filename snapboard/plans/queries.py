@@ -181,72 +181,56 @@ def final_leaderboard(spark: SparkSession, folder: str, limit: int = 50) -> Data
 
 # series --------------------------------------------------------------------
 
-def _score_history(comp: Competition, round_factor: bool = True) -> DataFrame:
-    return comp.score_history(round_factor)
-
-
-def _members(comp: Competition, round_factor: bool = True) -> DataFrame:
-    return comp.members(round_factor)
-
-
 def score_history(spark: SparkSession, folder: str, as_of: datetime = S.final_as_of) -> DataFrame:
     """Gains, score and score rank of every baseline account at every event poll."""
-    return _score_history(Competition.from_folder(spark, folder, as_of))
+    return Competition.from_folder(spark, folder, as_of).score_history
 
 
 def rank_history(spark: SparkSession, folder: str) -> DataFrame:
     """Score rank of each baseline account within each event poll."""
-    return series.rank_history(_score_history(Competition.from_folder(spark, folder)))
+    return series.rank_history(Competition.from_folder(spark, folder).score_history)
 
 
 def history_with_guild(spark: SparkSession, folder: str) -> DataFrame:
     """Score history with each account's current guild."""
     comp = Competition.from_folder(spark, folder)
-    return series.history_with_guild(_score_history(comp), comp.open_board)
+    return series.history_with_guild(comp.score_history, comp.open_board)
 
 
 def player_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and event poll: SE, EB, MER and score rank."""
     comp = Competition.from_folder(spark, folder)
-    return series.player_series(comp.history, _score_history(comp), comp.as_of, comp.settings)
+    return series.player_series(comp.history, comp.score_history, comp.as_of, comp.settings)
 
 
 def member_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Guild members' latest values carried across the guild's polls."""
-    return _members(Competition.from_folder(spark, folder))
+    comp = Competition.from_folder(spark, folder)
+    return series.member_forward_fill(comp.poll_scores, comp.open_board)
 
 
 def guild_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per guild and poll: summed gains and size-adjusted score."""
-    return series.guild_series(_members(Competition.from_folder(spark, folder))).select(
+    return Competition.from_folder(spark, folder).guild_series.select(
         "guild_key", "timestamp", "se_gain", "eb_gain", "members", "n", "score"
     )
 
 
-def _axis(comp: Competition) -> DataFrame:
-    return _score_history(comp).select("timestamp").distinct()
-
-
 def guild_score_race(spark: SparkSession, folder: str, top: int | None = None) -> DataFrame:
     """Each guild's series score on the axis of all event polls."""
     comp = Competition.from_folder(spark, folder)
-    gs = series.guild_series(_members(comp))
-    return series.race(gs, "score", _axis(comp), comp.standings, top)
+    return series.race(comp.guild_series, "score", comp.poll_scores, comp.standings, top)
 
 
 def guild_prestige_race(spark: SparkSession, folder: str, top: int | None = None) -> DataFrame:
     """Each guild's total prestiges gained on the axis of all event polls."""
     comp = Competition.from_folder(spark, folder)
-    gs = series.guild_series(_members(comp))
-    return series.race(gs, "prestiges", _axis(comp), comp.standings, top)
+    return series.race(comp.guild_series, "prestiges", comp.poll_scores, comp.standings, top)
 
 
 def final_score_race(spark: SparkSession, folder: str) -> DataFrame:
     """Recap race: unrounded-handicap guild scores on each guild's own polls."""
-    comp = Competition.from_folder(spark, folder)
-    gs = series.guild_series(_members(comp, round_factor=False))
-    st = comp.standings.select("guild_key", F.col("rank").alias("guild_rank"))
-    return gs.join(st, "guild_key").select("guild_key", "guild_rank", "timestamp", "score")
+    return Competition.from_folder(spark, folder).final_score_race
 
 
 # window gains --------------------------------------------------------------
@@ -367,13 +351,13 @@ def awards(spark: SparkSession, folder: str) -> DataFrame:
 def community_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Recap tiles over active competitors."""
     comp = _recap(spark, folder)
-    return stats.community_stats(comp.competitors, comp.active)
+    return stats.community_stats(comp.competitors, comp.medians, comp.gini)
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Recap headline over active competitors."""
     comp = _recap(spark, folder)
-    return stats.executive_summary(comp.competitors, comp.active)
+    return stats.executive_summary(comp.competitors, comp.medians, comp.gini, stats.top_share(comp.active))
 
 
 def competition_summary(spark: SparkSession, folder: str) -> DataFrame:

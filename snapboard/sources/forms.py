@@ -48,9 +48,11 @@ def map_headers(columns: list[str]) -> dict[str, str]:
 def ingest_registration_form(form: DataFrame) -> DataFrame:
     """response_no plus the four mapped columns as raw text (nulls kept)."""
     mapping = map_headers([c for c in form.columns if c != "response_no"])
+    # a question may hold dots, which would otherwise name a field
+    column = lambda name: F.col("`" + name.replace("`", "``") + "`")
     return form.select(
         F.col("response_no").cast("bigint").alias("response_no"),
-        *[F.col(mapping[t]).cast("string").alias(t) for t in FORM_TARGETS],
+        *[column(mapping[t]).cast("string").alias(t) for t in FORM_TARGETS],
     ).select("response_no", "discord_id", "discord_name", "ei_name", "guild")
 
 

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from snapboard.functions.numeric import exact_long
 from snapboard.functions.text import guild_key
 from snapboard.operators.boards import player_lookup
 from snapboard.operators.stats import lorenz_curve
+from snapboard.sources.feed import parse_feed
+from snapboard.sources.forms import ingest_registration_form
 
 
 def test_only_exact_integers_are_read(spark):
     wanted = {
         "1.0": 1, "3e17": 3 * 10**17, "-12": -12, "+7": 7, "0": 0, "0.000": 0, "1.5e1": 15, ".5e1": 5, "1200e-2": 12,
         "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "5.00000000001": None, "1e-11": None,
-        "1e400": None, "12345678901234567890123": None, "": None, ".": None, "n/a": None, "1 2": None, None: None,
+        "1e400": None, "12345678901234567890123": None, "": None, ".": None, "n/a": None, "1 2": None, "0.9999999999999999999": None,
+        "5.0000000000000000001": None, "1e-400": None, "0e5": 0, "9223372036854775807.000": 2**63 - 1, "0.0000000000000000005e19": 5, "1e": None, "1.2.3": None,
+        "-9223372036854775808": -2**63, "000000000000000000000012": 12, "12" + 30 * "0" + "e-30": 12, None: None,
     }
     rows = spark.createDataFrame([(text,) for text in wanted], "text string").select("text", exact_long("text").alias("n")).collect()
     assert {row.text: row.n for row in rows} == wanted
 
 
 def test_guild_keys_are_case_folded_in_full(spark):
-    names = ["Işık", "işik", "IŞIK", "Straße", "STRASSE", "ΟΔΟΣ", "οδος", " Team ", None]
+    names = ["Işık", "işik", "IŞIK", "Straße", "STRASSE", "ΟΔΟΣ", "οδος", " Team ", "\uab70\u13a0\u13f8", None]
     rows = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "i int, name string").select("i", guild_key("name").alias("k")).orderBy("i").collect()
     assert [row.k for row in rows] == [(name or "").strip().casefold() for name in names]
 
@@ -42,3 +48,18 @@ def test_player_lookup_outcomes(spark):
         ("found", "Bob", 1), ("found", "É/x", 3), ("choose_account", None, None), ("unknown_name", None, None),
         ("found", "", 4), ("found", "", 4), ("unknown_owner", None, None), ("unknown_owner", None, None),
     ]
+
+
+def test_only_one_whole_object_is_a_record(spark):
+    """Bodies made up for the test."""
+    body = '{"discordId":1,"discordName":"a","eggIncName":"b","earningsBonus":1.5,"soulEggs":%s,"eggsOfProphecy":1,"mer":2,"eggsOfTruth":3,"numPrestiges":4}'
+    wanted = [(body % 1, None), (f" {body % 1}\n", None), (body % '"1e5"', None), (body % "1e999", "bad_number"), (body % "null", "null_field"), ("{}", "missing_field")]
+    wanted += [(text, "unparseable") for text in (body % 1 + " x", body % 1 + "}", body % 1 + "," + body % 1, body % 1 + " {}", "[]", "3", "", None)]
+    rows = [(i, datetime(2026, 7, 16), i, text) for i, (text, _) in enumerate(wanted)]
+    parsed = parse_feed(spark.createDataFrame(rows, "fetch_id long, fetched_at timestamp, position int, body string"))
+    assert {row.position: row.reason for row in parsed.collect()} == {i: reason for i, (_, reason) in enumerate(wanted)}
+
+
+def test_form_questions_may_hold_dots(spark):
+    form = spark.createDataFrame([(1, "2", "n", "e", "g")], ["response_no", "Your Discord ID?", "Discord name", "Egg Inc. `name`", "Guild no. 1"])
+    assert tuple(ingest_registration_form(form).first()) == (1, "2", "n", "e", "g")
