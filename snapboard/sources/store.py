@@ -1,20 +1,28 @@
 """Stored tables on shared storage: snapshot history, baseline, registrations, exports.
 
-History is Parquet partitioned by an integer poll minute (yyyyMMddHHmm).
-Writing a poll replaces that whole minute (dynamic partition overwrite), so
-re-applying the same input changes nothing. Registrations are written as
-numbered versions, never over the version being read.
+History is kept by poll minute (yyyyMMddHHmm), in folders that never change once written::
+
+    <path>/writes/<name>/poll_minute=<minute>/   the rows of one write
+    <path>/commits/<number>.json                 which write holds each minute from then on
+
+A write replaces whole minutes, and all of them at once: readers follow the last commit, so a
+job that stops midway leaves the history as it was, and re-applying the same input changes nothing. Folders that
+no commit names any more can be deleted when no reader is left. Registrations are written as numbered versions as well.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from snapboard.operators.snapshots import snapshot_as_of
 from snapboard.sources.tables import REGISTRATION_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
 POLL_MINUTE = "poll_minute"
@@ -24,73 +32,123 @@ def poll_minute(ts: str = "timestamp"):
     return F.date_format(ts, "yyyyMMddHHmm").cast("bigint")
 
 
-def write_history(rows: DataFrame, path: str) -> None:
-    """Replace every poll minute present in ``rows`` with those rows.
+def _minute_of(instant: datetime) -> int:
+    return int(instant.astimezone(timezone.utc).strftime("%Y%m%d%H%M"))
+
+
+def _instant_of(minute: int) -> datetime:
+    return datetime.strptime(str(minute), "%Y%m%d%H%M").replace(tzinfo=timezone.utc)
+
+
+def _commit(spark: SparkSession, path: str, number: int, content: dict) -> None:
+    """Write commit ``number``; fails if another writer has taken the number."""
+    fs, target = _located(spark, f"{path}/commits/{number:09d}.json")
+    out = fs.create(target, False)
+    out.write(bytearray(json.dumps(content).encode()))
+    out.close()
+
+
+def _last_commit(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """The number to commit next, and the content of the last whole commit. One that was cut short doesn't count."""
+    numbers = sorted(int(name.removesuffix(".json")) for name in list_children(spark, f"{path}/commits") if name.endswith(".json"))
+    for number in reversed(numbers):
+        fs, file = _located(spark, f"{path}/commits/{number:09d}.json")
+        stream = fs.open(file)
+        try:
+            return numbers[-1] + 1, json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except ValueError:
+            continue
+        finally:
+            stream.close()
+    return (numbers[-1] + 1 if numbers else 0), {}
+
+
+def write_minutes(rows: DataFrame, path: str, replaced: Collection[int] = ()) -> None:
+    """Replace every poll minute of ``rows`` (with the column ``poll_minute``) and those ``replaced``, which may end up without rows.
 
     Rows are range-partitioned on (minute, owner): each task holds a
     contiguous run of few minutes, so it writes few files, and a poll too
     big for one task is split across several by owner.
     """
-    (
-        rows.select(*SNAPSHOT_COLUMNS)
-        .withColumn(POLL_MINUTE, poll_minute())
-        .repartitionByRange(POLL_MINUTE, "discord_id")
-        .sortWithinPartitions(POLL_MINUTE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(POLL_MINUTE)
-        .parquet(path)
-    )
+    spark = rows.sparkSession
+    folder = f"{path}/writes/{uuid.uuid4().hex}"
+    rows.repartitionByRange(POLL_MINUTE, "discord_id").sortWithinPartitions(POLL_MINUTE).write.partitionBy(POLL_MINUTE).parquet(folder)
+    prefix = f"{POLL_MINUTE}="
+    written = {name.removeprefix(prefix): f"{folder}/{name}" for name in list_children(spark, folder) if name.startswith(prefix)}
+    number, held = _last_commit(spark, path)
+    gone = {str(minute) for minute in replaced}
+    _commit(spark, path, number, {minute: at for minute, at in held.items() if minute not in gone} | written)
 
 
-def _minute_of(instant: datetime) -> int:
-    return int(instant.astimezone(timezone.utc).strftime("%Y%m%d%H%M"))
+def held_minutes(spark: SparkSession, *paths: str, since: int = 0, until: int = 1 << 62) -> dict[int, str]:
+    """The folder of each stored poll minute; a later path goes before an earlier one."""
+    held: dict[int, str] = {}
+    for path in paths:
+        held |= {int(minute): folder for minute, folder in _last_commit(spark, path)[1].items()}
+    return {minute: folder for minute, folder in held.items() if since <= minute <= until}
+
+
+def read_folders(spark: SparkSession, folders: Collection[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
 
+def write_history(rows: DataFrame, path: str, replaced: Collection[int] = ()) -> None:
+    """Replace every poll minute present in ``rows``, and those ``replaced``, with those rows."""
+    write_minutes(rows.select(*SNAPSHOT_COLUMNS).withColumn(POLL_MINUTE, poll_minute()), path, replaced)
 
-def read_history(spark: SparkSession, path: str, since: datetime | None = None,
-                 until: datetime | None = None) -> DataFrame:
+
+def read_history(spark: SparkSession, *paths: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
     """The stored history (empty with the snapshot schema when nothing is stored).
 
-    ``since`` and ``until`` are whole minutes, both included; the files of
-    other poll minutes are not opened.
+    With several stores, a minute is read from the last that has it. ``since`` and ``until`` are whole minutes, both included; the
+    files of other poll minutes are not opened.
     """
-    try:
-        rows = spark.read.parquet(path)
-        if since is not None:
-            rows = rows.where(F.col(POLL_MINUTE) >= _minute_of(since))
-        if until is not None:
-            rows = rows.where(F.col(POLL_MINUTE) <= _minute_of(until))
-        return rows.select(*SNAPSHOT_COLUMNS)
-    except Exception as err:  # a store with no poll yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        raise
+    span = {"since": since and _minute_of(since), "until": until and _minute_of(until)}
+    held = held_minutes(spark, *paths, **{name: minute for name, minute in span.items() if minute})
+    return read_folders(spark, list(held.values()), SNAPSHOT_SCHEMA)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def stored_span(spark: SparkSession, *paths: str) -> tuple[datetime, datetime] | None:
+    """The first and the last stored poll minute, read from the commits alone."""
+    minutes = held_minutes(spark, *paths)
+    return (_instant_of(min(minutes)), _instant_of(max(minutes))) if minutes else None
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
+def latest_rows(spark: SparkSession, state: str, *paths: str, until: datetime) -> DataFrame:
+    """Each account's last row at or before the minute ``until``, as ``snapshot_as_of`` gives it over the whole history.
 
+    The rows are kept in ``state`` together with the minutes they came from, and the next call reads only the minutes stored since
+    then. If one of the minutes it came from was replaced, the whole history is read again.
+    """
+    held = held_minutes(spark, *paths, until=_minute_of(until))
+    number, known = _last_commit(spark, state)
+    seen = {int(minute): folder for minute, folder in known.get("minutes", {}).items()}
+    if not seen.items() <= held.items():
+        seen = {}
+    new = [folder for minute, folder in held.items() if minute not in seen]
+    rows = read_folders(spark, [known["rows"]] if seen else [], SNAPSHOT_SCHEMA)
+    if not new:
+        return rows
+    folder = f"{state}/writes/{uuid.uuid4().hex}"
+    snapshot_as_of(rows.union(read_folders(spark, new, SNAPSHOT_SCHEMA)), until).write.parquet(folder)
+    _commit(spark, state, number, {"rows": folder, "minutes": held})
+    return read_folders(spark, [folder], SNAPSHOT_SCHEMA)
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system of a path, and the path as an object of it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
-def stored_span(spark: SparkSession, path: str) -> tuple[datetime, datetime] | None:
-    """The first and the last stored poll minute, read from the folder names alone."""
-    prefix = f"{POLL_MINUTE}="
-    minutes = [n.removeprefix(prefix) for n in list_children(spark, path) if n.startswith(prefix)]
-    if not minutes:
-        return None
-    first, last = [datetime.strptime(m, "%Y%m%d%H%M").replace(tzinfo=timezone.utc) for m in (min(minutes), max(minutes))]
-    return first, last
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, located = _located(spark, path)
+    return fs.exists(located)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    fs, located = _located(spark, path)
+    return [child.getPath().getName() for child in fs.listStatus(located)] if fs.exists(located) else []
 
 
 def replace_minutes(history: DataFrame, newer: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Per micro-batch of landed feed files: ingest them into the history store,
 sync registrations from the form export (a failed read keeps the stored
 ones), freeze the baseline once from the first live poll, and republish the
 competitor board as a whole. The clock is the newest poll in the store, so
-late files never move the board back in time.
+late files never move the board back in time. After the event each account's last row
+counts; these rows are kept, and a batch adds only the polls it brought.
 """
 
 from __future__ import annotations
@@ -39,11 +40,12 @@ def publish_batch(
     """Apply one batch and republish; returns what happened ('pre', 'no_baseline', 'published')."""
     spark = batch.sparkSession
     ingest_batch(batch, root, batch_id)
-    stored = f"{root}/history"
-    span = store.stored_span(spark, stored)
+    # polls that the stream brought go before those stored at first
+    stored = (f"{root}/first", f"{root}/history")
+    span = store.stored_span(spark, *stored)
     if span is None:
         return "empty"
-    newest = store.read_history(spark, stored, since=span[1]).agg(F.max("timestamp")).collect()[0][0]
+    newest = store.read_history(spark, *stored, since=span[1]).agg(F.max("timestamp")).collect()[0][0]
     # collected timestamps are in this machine's time zone, without naming it
     clock = newest.astimezone(timezone.utc)
     regs_root = f"{root}/registrations"
@@ -58,12 +60,15 @@ def publish_batch(
         return "pre"
     base_path = f"{root}/baseline"
     if not store.has_baseline(spark, base_path):
-        event = store.read_history(spark, stored, settings.event_start, settings.event_end)
+        event = store.read_history(spark, *stored, since=settings.event_start, until=settings.event_end)
         store.freeze_baseline(snapshots.baseline_selection(event, settings), base_path)
     if not store.has_baseline(spark, base_path):
         return "no_baseline"
     # while the event is live its state is the newest poll; afterwards, each account's last row counts
-    history = store.read_history(spark, stored, since=span[1] if settings.phase(clock) == "live" else None)
+    if settings.phase(clock) == "live":
+        history = store.read_history(spark, *stored, since=span[1])
+    else:
+        history = store.latest_rows(spark, f"{root}/latest", *stored, until=settings.event_end)
     comp = Competition(history, store.read_registrations(spark, regs_root), clock, settings,
                        baseline=store.read_baseline(spark, base_path))
     with temporary_tables(spark):
@@ -96,5 +101,5 @@ def start_scoreboard(
 
 def init_stores(history: DataFrame, registrations: DataFrame, root: str) -> None:
     """Seed the stores with the stored history and registrations."""
-    store.write_history(history, f"{root}/history")
+    store.write_history(history, f"{root}/first")
     store.write_registration_version(registrations, f"{root}/registrations")

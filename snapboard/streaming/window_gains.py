@@ -52,7 +52,7 @@ def gains_batch(batch: DataFrame, root: str, hours: int = 1) -> int:
     begin = start if emitted is None else datetime.fromtimestamp(emitted, timezone.utc) + timedelta(hours=1)
     if begin > done:
         return 0
-    polls = store.read_history(spark, f"{root}/polls", begin - timedelta(hours=hours), done)
+    polls = store.read_history(spark, f"{root}/polls", since=begin - timedelta(hours=hours), until=done)
     windows = windows_between(polls, begin, done, hours)
     (windows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_end").parquet(f"{root}/windows"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapboard.operators.boards import fmt_int, fmt_mag, gain_class
+from snapboard.operators.snapshots import snapshot_as_of
 from snapboard.plans import jobs, queries
 from snapboard.session import run_folder, stored, temporary_tables
 from snapboard.settings import utc
@@ -58,10 +60,47 @@ def test_history_is_read_by_minute(spark):
     times = [utc(2026, 7, 15, h, 30) for h in range(5)]
     store.write_history(spark.createDataFrame([snapshot(1, t) for t in times], SNAPSHOT_SCHEMA), path)
     assert store.stored_span(spark, path) == (times[0], times[-1])
-    part = store.read_history(spark, path, times[1], times[2])
+    part = store.read_history(spark, path, since=times[1], until=times[2])
     assert part.count() == 2
-    plan = part._jdf.queryExecution().toString()
-    assert "PartitionFilters: []" not in plan and "PartitionFilters: [isnotnull(poll_minute" in plan
+    assert {file.rsplit("/", 2)[1] for file in part.inputFiles()} == {f"poll_minute={t:%Y%m%d%H%M}" for t in times[1:3]}
+
+
+def test_a_write_that_stops_leaves_the_history_whole(spark, monkeypatch):
+    path = f"{run_folder(spark, 'history')}/history"
+    times = [utc(2026, 7, 15, hour) for hour in (1, 2, 3)]
+    frame = lambda eggs, some: spark.createDataFrame([snapshot(i, t, eggs) for t in some for i in (1, 2)], SNAPSHOT_SCHEMA)
+    read = lambda: sorted((row.timestamp.hour, row.discord_id, row.soul_eggs) for row in store.read_history(spark, path).collect())
+    store.write_history(frame(1.0, times[:2]), path)
+    before = read()
+    broken = frame(2.0, times).withColumn("mer", F.when(F.col("timestamp") == times[2], F.raise_error(F.lit("stopped")).cast("double")).otherwise(1.0))
+    with pytest.raises(Exception, match="stopped"):
+        store.write_history(broken, path)
+    assert read() == before
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            store.write_history(frame(2.0, times), path)
+    assert read() == before
+    # a commit that was cut short doesn't count
+    with open(f"{path}/commits/000000001.json", "w") as cut:
+        cut.write('{"2026071')
+    assert read() == before
+    store.write_history(frame(2.0, times[1:2]), path, replaced=[202607150100])
+    assert [eggs for *_, eggs in read()] == [2.0, 2.0]
+
+
+def test_latest_rows_equal_the_whole_history(spark):
+    root = run_folder(spark, "latest")
+    times = [utc(2026, 7, 15, hour) for hour in range(1, 7)]
+    put = lambda eggs, t, owners: store.write_history(spark.createDataFrame([snapshot(i, t, eggs) for i in owners], SNAPSHOT_SCHEMA), f"{root}/history")
+    steps = [(1.0, times[0], [1, 2, 3]), (2.0, times[2], [1, 2]), (3.0, times[1], [3, 4]), (4.0, times[2], [2, 5]), (5.0, times[5], [1]), (6.0, times[3], [5])]
+    for step in steps:
+        put(*step)
+        for until in (times[3], times[4]):
+            want = snapshot_as_of(store.read_history(spark, f"{root}/history"), until)
+            for _ in range(2):
+                got = store.latest_rows(spark, f"{root}/latest-{until.hour}", f"{root}/history", until=until)
+                assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_an_unfinished_baseline_is_written_again(spark):
