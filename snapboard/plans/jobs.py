@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapboard.operators import guilds, series, snapshots, stats
+from snapboard.operators import guilds, review, series, snapshots, stats
 from snapboard.plans import queries
 from snapboard.plans.competition import Competition
 from snapboard.session import remove_folder, run_folder, stored, temporary_tables, use_utc
@@ -86,6 +86,16 @@ def snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace_minutes(tables.poll_history(spark, folder), ingested)
 
 
+def poll_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed and incomplete polls in the history, the landed ones included."""
+    parsed = stored(feed.parse_feed(_records(spark, folder)), "poll_audit")
+    # ranks don't matter here, so the valid records of each minute's last fetch can stand for the ingested rows
+    latest = feed.latest_fetch_per_minute(parsed).where("valid").select("timestamp", "discord_id", "ei_name")
+    history = tables.poll_history(spark, folder).select(*latest.columns)
+    earlier = history.join(latest.select("timestamp").distinct(), F.date_trunc("minute", history["timestamp"]) == latest["timestamp"], "left_anti")
+    return review.poll_audit(stored(earlier.union(latest), "poll_audit"), parsed)
+
+
 # registrations -------------------------------------------------------------
 
 def _form(spark: SparkSession, folder: str) -> DataFrame:

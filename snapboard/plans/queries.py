@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapboard.operators import boards, gains, guilds, scoring, series, snapshots, stats
+from snapboard.operators import boards, gains, guilds, review, scoring, series, snapshots, stats
 from snapboard.plans.competition import Competition
 from snapboard.session import use_utc
 from snapboard.settings import DEFAULT_SETTINGS, utc
@@ -383,3 +383,22 @@ def leaderboard_sort(spark: SparkSession, folder: str, sort_by: str = "score", d
 def display_board(spark: SparkSession, folder: str, as_of: datetime = S.final_as_of) -> DataFrame:
     """The phase board formatted for display: magnitudes, percentages and sign classes."""
     return boards.display_board(Competition.from_folder(spark, folder, as_of).phase_board())
+
+
+# review --------------------------------------------------------------------
+
+def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each account was growing, for how long and by how much."""
+    return review.activity_sessions(_history(spark, folder))
+
+
+def handicap_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The handicap exponents at which results would not depend on strength or guild size."""
+    comp = Competition.from_folder(spark, folder)
+    return review.handicap_fit(comp.scores, comp.standings, comp.settings)
+
+
+def registration_repairs(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """The accounts that registrations without a match probably meant."""
+    comp = Competition.from_folder(spark, folder)
+    return review.registration_repairs(comp.matches, comp.scores, max_edits)
