@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: So many ids (16 MB) may go to every task.
@@ -17,6 +17,15 @@ def free_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def set_aside(documents: DataFrame, *made: str) -> tuple[DataFrame, list[Column]]:
+    """``documents`` for an operator that makes the columns ``made``, and the documents' own columns to select afterwards.
+
+    Own columns with such names have free names in between.
+    """
+    names = {name: free_name(name + "_", documents) for name in documents.columns if name.lower() in made}
+    return documents.withColumnsRenamed(names), [F.col(names.get(name, name)).alias(name) for name in documents.columns]
+
+
 def join_side(ids: DataFrame) -> DataFrame:
     """``ids`` as one side of a join with texts: sent to every task if they are few, so that the texts stay
     where they are, and shuffled otherwise. They are counted, so they should be a stored table."""
