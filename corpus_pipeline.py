@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapboard.llm import toxicity
-from snapboard.llm.frames import join_side
+from snapboard.llm.frames import free_name, join_side, set_aside
 from snapboard.llm.leaked_passages import find_leaks
 from snapboard.llm.mixture import draw, mixed_texts, number_rows, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
@@ -23,13 +23,15 @@ from snapboard.session import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
     model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out()))
-    return toxicity.score(docs, model, "toxicity").where("toxicity < 0.5").select(*docs.columns)
+    name = free_name("toxicity", docs)
+    return toxicity.score(docs, model, name).where(F.col(name) < 0.5).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines found in ten documents or more go; the documents stay."""
+    docs, own = set_aside(docs, "n_lines", "n_dropped")
     kept = drop_repeated_lines(docs, min_documents=10)
-    return kept.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).select(*docs.columns)
+    return kept.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).select(*own)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +50,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a passage of a benchmark item go."""
-    return find_leaks(docs, table(spark, folder, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    docs, own = set_aside(docs, "n_words", "leaks", "items")
+    return find_leaks(docs, table(spark, folder, "benchmark")).where(F.size("leaks") == 0).select(*own)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
