@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapboard.operators.boards import fmt_int, fmt_mag, gain_class
 from snapboard.operators.snapshots import snapshot_as_of
 from snapboard.plans import jobs, queries
+from snapboard.plans.competition import Competition
 from snapboard.session import run_folder, stored, temporary_tables
 from snapboard.settings import utc
 from snapboard.sources import store
@@ -139,3 +140,29 @@ def test_recap_counts_equal_the_reports(spark, data_root):
     for report in ("lorenz_curve", "final_leaderboard", "awards"):
         assert rows[report] == getattr(queries, report)(spark, folder).count()
     assert 0 not in rows.values()
+
+
+def test_every_table_of_the_website_is_published(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    standings = jobs.site_publish(spark, folder)
+    comp = Competition(stored(jobs.snapshot_append(spark, folder), "history"), jobs.registration_sync(spark, folder))
+    assert sorted(standings.collect()) == sorted(comp.standings.collect())
+    root = standings.inputFiles()[0].split("/guild_standings/")[0]
+    read = lambda name: spark.read.parquet(f"{root}/{name}")
+    assert sorted(read("guild_series").select("guild_key", "timestamp", "members", "n", "score").collect()) == sorted(
+        comp.guild_series.select("guild_key", "timestamp", "members", "n", "score").collect()
+    )
+    polls = comp.poll_scores.select("timestamp").distinct().count()
+    assert read("guild_score_race").count() == polls * read("guild_series").select("guild_key").distinct().count()
+    assert read("leaderboard").count() == comp.scores.count() and read("data_freshness").count() == 1
+
+
+def test_display_board_formats_every_row_of_the_board(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    shown = {(row.discord_id, row.ei_name): row for row in queries.display_board(spark, folder).collect()}
+    board = queries.phase_board(spark, folder).collect()
+    assert len(shown) == len(board) > 0
+    for row in board:
+        own = shown[row.discord_id, row.ei_name]
+        assert own.score == ("—" if row.score is None else f"{row.score:,}")
+        assert own.score_class == ("" if row.score is None else "gain-pos" if row.score > 0 else "gain-neg" if row.score < 0 else "")
