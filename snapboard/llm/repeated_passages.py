@@ -7,12 +7,15 @@ one array can't hold a corpus. So strings are first brought together by content:
 1. Of every document that is no exact copy, each string of ``length`` bytes is named by the least hash of the short grams in it.
    Equal strings have equal names, and neighbouring strings mostly share one, so a name stands for a
    stretch of text. Names found in one document only are dropped.
-2. The stretches that are left are dealt out by name. Each task sorts the suffixes that start a string, to the depth of
+2. The stretches that are left are cut out. Of equal ones that a task meets, only the first document's go on; the others are
+   known to be repeated in full.
+3. They are dealt out by name. Each task sorts the suffixes that start a string, to the depth of
    ``length`` bytes and equal ones by document. The suffix before one in this order is then its previous factor: where
    both agree to the full depth, the string occurred earlier.
-   A name with many bytes, such as that of a passage in a third of all documents, isn't sorted in one task: its equal
-   stretches are reduced to the first document's, and the strings of those are dealt out by their own hash.
-3. The spans found are gathered by document and cut out.
+   At the border of a passage that a third of all documents share, each document has a stretch of its own with the same name. So the
+   stretches of names with many bytes are first cut again, and named by grams almost as long as a string. What such a name brings
+   together differs in the two bytes before and after the gram only, however many documents there are.
+4. The spans found are gathered by document and cut out.
 
 Texts are bytes of UTF-8. Rows with a null doc_id keep their text, and so do texts shorter than ``length``. Rows
 that share a doc_id must have the same text.
@@ -24,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +38,22 @@ from snapboard.session import stored
 LENGTH, GRAM = 50, 16
 #: Bytes whose suffixes are sorted at a time.
 SORTED_BYTES = 4 << 20
-#: Bytes of the stretches of one name that one task sorts.
+#: Bytes of stretches among which a task looks for equal ones.
+COMPARED_BYTES = 32 << 20
+#: Names with more bytes of stretches are cut again.
 NAME_BYTES = 1 << 18
 #: Enough for few stretches to share a name by chance, in a corpus of 100 TB too. Less to shuffle than 64.
 NAME_BITS = 48
+#: Stretches of text: where they begin in their document and, if they are known to be repeated, where they end, or else their bytes.
+PIECES = pa.schema([("doc_id", pa.int64()), ("name", pa.int64()), ("at", pa.int64()), ("until", pa.int64()), ("piece", pa.binary())])
 
 
-def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, bounds: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, name, first start and number of starts of each stretch of equally named strings."""
     if len(data) < length:
         return (*[np.zeros(0, np.int64)] * 4,)
-    least = hash_bytes(data, GRAM)
-    grams, size = length - GRAM + 1, 1
+    least = hash_bytes(data, gram)
+    grams, size = length - gram + 1, 1
     while 2 * size <= grams:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
     if size < grams:
@@ -77,17 +85,76 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, document: np.ndarray,
     return found
 
 
+def _bytes(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces, and where each begins and ends in them."""
+    pieces = pieces.cast(pa.large_binary())
+    bounds = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, 8 * pieces.offset)
+    return np.frombuffer(pieces.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def _cut_out(documents: pa.Array, offsets: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+    """Stretches as rows. ``offsets`` are their places in the documents, ``starts`` those in ``data``."""
+    digest = hash_words(data, starts, starts + sizes, exact=True).view(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(data[ranges(starts, sizes)])])
+    return pa.RecordBatch.from_arrays([documents, *map(pa.array, (name, offsets, digest)), pieces.cast(pa.binary())], ["doc_id", "name", "at", "digest", "piece"])
+
+
+def _compared(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The stretches of ``batches``; those that a smaller document has as well lose their bytes and have their end in ``until``.
+
+    These need no comparison any more, so they are named by their document, which spreads them.
+    """
+    table = pa.Table.from_batches(batches).combine_chunks()
+    document, name, at, digest = (table[column].to_numpy() for column in ("doc_id", "name", "at", "digest"))
+    order = np.lexsort((document, digest, name))
+    new = np.ones(len(order), bool)
+    new[1:] = (name[order[1:]] != name[order[:-1]]) | (digest[order[1:]] != digest[order[:-1]])
+    later = np.zeros(len(order), bool)
+    later[order] = document[order] > document[order[np.flatnonzero(new)[np.cumsum(new) - 1]]]
+    until = at + pc.binary_length(table["piece"]).to_numpy()
+    pieces = pc.if_else(pa.array(later), pa.scalar(None, pa.binary()), table["piece"]).combine_chunks()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(document), pa.array(np.where(later, document, name)), pa.array(at), pa.array(until, mask=~later), pieces], PIECES.names
+    )
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_compared`` for so many stretches at a time as ``COMPARED_BYTES`` allows. Batches without a digest pass."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if "digest" not in batch.schema.names:
+            yield batch
+            continue
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= COMPARED_BYTES:
+            yield _compared(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _compared(waiting)
+
+
+def _cut_again(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The stretches, those of ``large`` names cut into shorter ones with names of their own."""
+    for batch in batches:
+        large = batch.column("large").is_valid()
+        yield batch.filter(pc.invert(large)).select(PIECES.names)
+        batch = batch.filter(large)
+        if batch.num_rows:
+            data, bounds = _bytes(batch.column("piece"))
+            row, name, at, count = stretches(data, bounds, length, max(GRAM, length - 2))
+            yield _cut_out(batch.column("doc_id").take(pa.array(row)), batch.column("at").to_numpy()[row] + at, data, bounds[row] + at, count + length - 1, name)
+
+
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Spans (doc_id, start, end) that occurred earlier, from stretches sorted by name."""
 
     def sort(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
         document, at = table["doc_id"].to_numpy(), table["at"].to_numpy()
-        pieces = table["piece"].combine_chunks().cast(pa.large_binary())
-        pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
-        bounds = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, 8 * pieces.offset)
-        data = np.frombuffer(pieces.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
-        bounds = bounds - bounds[0]
+        data, bounds = _bytes(table["piece"].combine_chunks())
         # equal stretches are sorted once, for the first document that has them
         digest = hash_words(data, bounds[:-1], bounds[1:], exact=True)
         order = np.lexsort((document, digest))
@@ -124,6 +191,11 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     waiting: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
+        known = batch.column("until").is_valid()
+        yield batch.filter(known).select(["doc_id", "at", "until"]).rename_columns(["doc_id", "start", "end"])
+        batch = batch.filter(pc.invert(known))
+        if not batch.num_rows:
+            continue
         waiting.append(batch)
         size += batch.column("piece").nbytes
         if size >= SORTED_BYTES:
@@ -134,35 +206,10 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 yield sort(table.slice(0, cut))
                 waiting = table.slice(cut).combine_chunks().to_batches()
                 size = sum(x.column("piece").nbytes for x in waiting)
-    if waiting and sum(map(len, waiting)):
+    if waiting:
         yield sort(pa.Table.from_batches(waiting))
 
 
-def _repeats_of_large_names(pieces: DataFrame, length: int) -> DataFrame:
-    """Spans (doc_id, start, end) that occurred earlier, from (doc_id, name, at, piece) of names with any number of stretches."""
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [hash_bytes(np.frombuffer(piece.as_buffer(), np.uint8), length).view(np.int64) for piece in batch.column("piece")]
-            counts = np.array([len(x) for x in hashes], np.int64)
-            owner = pa.array(np.repeat(np.arange(len(counts)), counts))
-            own = [batch.column(name).take(owner) for name in ("name", "digest", "least")]
-            offsets = pa.array(ranges(np.zeros(len(counts), np.int64), counts))
-            yield pa.RecordBatch.from_arrays([*own, offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *hashes]))], ["name", "digest", "least", "offset", "string"])
-
-    pieces = pieces.withColumn("digest", F.xxhash64("piece"))
-    once = stored(pieces.groupBy("name", "digest").agg(F.min("doc_id").alias("least"), F.min("piece").alias("piece")), "distinct-stretches")
-    found = once.mapInArrow(strings, "name long, digest long, least long, offset long, string long")
-    earliest = found.groupBy("name", "string").agg(F.min("least").alias("first"), F.max("least").alias("last")).where("first < last")
-    hits = found.join(earliest, ["name", "string"]).where("least > first").select("name", "digest", F.col("least").alias("doc_id"), "offset")
-    # whatever a later document shares with the first of its stretch is repeated in full
-    copies = pieces.join(once.select("name", "digest", "least"), ["name", "digest"]).where("doc_id > least")
-    start = F.col("at") + F.col("offset")
-    return copies.select("doc_id", F.col("at").alias("start"), (F.col("at") + F.octet_length("piece")).alias("end")).union(
-        pieces.join(hits, ["name", "digest", "doc_id"]).select("doc_id", start, start + length)
-    )
-
-
 def repeated_spans(documents: DataFrame, texts: DataFrame, length: int, name_bytes: int = NAME_BYTES) -> DataFrame:
     """(doc_id, start, end): the bytes of ``texts`` (doc_id, text) found in an earlier one; spans may overlap.
 
@@ -195,23 +242,20 @@ def repeated_spans(documents: DataFrame, texts: DataFrame, length: int, name_byt
                 both = lambda row, name: mixed(name.view(np.uint64) + row.astype(np.uint64) * GOLDEN)
                 found = np.isin(both(row, name), both(owner, names[wanted[0]:wanted[-1]]))
                 row, name, at, sizes = row[found], name[found], at[found], count[found] + length - 1
-                offsets = np.concatenate([[0], np.cumsum(sizes)])
-                bytes_ = pa.py_buffer(data[ranges(bounds[row] + at, sizes)])
-                pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int64)), bytes_]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(first + row)), pa.array(name), pa.array(at), pieces], ["doc_id", "name", "at", "piece"]
-                )
-
-    pieces = documents.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(cut, "doc_id long, name long, at long, piece binary")
+                yield _cut_out(batch.column("doc_id").take(pa.array(first + row)), at, data, bounds[row] + at, sizes, name)
+
+    schema = "doc_id long, name long, at long, until long, piece binary"
+    pieces = documents.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(lambda batches: _compare(cut(batches)), schema)
     pieces = stored(pieces, "shared-stretches")
-    sizes = pieces.groupBy("name").agg(F.sum(F.octet_length("piece")).alias("bytes"))
-    large = stored(sizes.where(F.col("bytes") > name_bytes).select("name"), "large-names")
-    others = None
-    if not large.isEmpty():
-        others = _repeats_of_large_names(pieces.join(join_side(large), "name", "left_semi"), length)
-        pieces = pieces.join(join_side(large), "name", "left_anti").select("doc_id", "name", "at", "piece")
-    spans = pieces.repartition("name").sortWithinPartitions("name").mapInArrow(lambda batches: _repeats(batches, length), "doc_id long, start long, end long")
-    return spans.union(others) if others is not None else spans
+    known, unknown = pieces.where("until is not null"), pieces.where("until is null")
+    sizes = unknown.groupBy("name").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+    large = stored(sizes.where(F.col("bytes") > name_bytes).select("name", F.lit(True).alias("large")), "large-names")
+    dealt = (
+        unknown.join(join_side(large), "name", "left").mapInArrow(lambda batches: _compare(_cut_again(batches, length)), schema)
+        .repartition("name").sortWithinPartitions("name")
+    )
+    spans = dealt.mapInArrow(lambda batches: _repeats(batches, length), "doc_id long, start long, end long")
+    return spans.union(known.select("doc_id", "at", "until"))
 
 
 def drop_repeated_passages(documents: DataFrame, length: int = LENGTH, name_bytes: int = NAME_BYTES) -> DataFrame:
