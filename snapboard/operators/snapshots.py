@@ -69,9 +69,9 @@ def latest_snapshot(history: DataFrame, as_of: datetime, with_pos: bool = False)
 def snapshot_as_of(history: DataFrame, instant: datetime) -> DataFrame:
     """Latest row per account at or before ``instant``, however old.
 
-    One hash aggregate per account keeps the row with the greatest
-    timestamp (``max_by``), combined map-side, so at most one row per
-    account and map task crosses the network and no sort is needed.
+    One aggregate per account keeps the row with the greatest timestamp
+    (``max_by``), combined map-side, so at most one row per account and map
+    task crosses the network. Whole rows are kept, so each task sorts its own.
     """
     cols = [c for c in history.columns if c not in KEY]
     latest = (
