@@ -1,16 +1,20 @@
 """How much more a text resembles a target corpus than the corpus at large.
 
-Two word-pair models are counted, one over the target texts and one over all texts. They
-are matched: the same words, the same pairs and the same smoothing. A word's loss is its
-negative log-probability after the word before it, and a text's score is the mean, over its words, of the
+Two n-gram models are counted, one over the target texts and one over all texts. They
+are matched: the same vocabulary, the same orders and the same smoothing. A word's loss is the weighted mean of its
+negative log-probabilities by itself and after the word before it. A text's score is the mean, over its words, of the
 target model's loss less the background model's. The lower, the more like the target.
 
-Every word and every pair counts. A loss is that of an unseen word, plus what the word's own count changes, plus
-what the pair's count changes. These changes are one table by word or pair. Its most frequent
-rows, of a fixed number, go to every task, which adds them up in place; a text's other words and pairs are
-joined with the rest of the table. So no join has a frequent key, and no task holds what grows with the corpus.
+A text is read as a ring: a boundary stands before its first word and after its last, and is predicted like a
+word. So every word of the ring comes once before another and once after one, and a text's loss is a sum with one term for each
+word and one for each pair. A term depends on nothing but the count of its own word or pair, so that counts never have to meet.
 
-Words and pairs are told apart by 64-bit hashes.
+Every word and every pair counts. The most frequent ones, of a fixed number, go to every task, which adds up
+their terms in place; a text's other words and pairs are joined with the rest of the counts. So no join has
+a frequent key, and no task holds what grows with the corpus. Pairs found once, and not in the target, are most of
+all pairs. They are what a pair without a row means, so they aren't kept.
+
+Words and pairs are told apart by 63-bit hashes; one more bit tells words from pairs.
 """
 
 from __future__ import annotations
@@ -20,44 +24,62 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapboard.llm.frames import free_name
-from snapboard.llm.words import ALPHANUMERIC, find_words, hash_words, text_blocks
+from snapboard.llm.words import ALPHANUMERIC, GOLDEN, find_words, hash_words, mixed, text_blocks
 from snapboard.session import stored
 
-#: Words and pairs whose changes every task holds.
+#: Words and pairs whose terms every task holds.
 HELD = 1 << 20
-#: Weight of the pair's own frequency against that of the word alone.
+#: Weight of a word's loss after the word before it, against that of the word by itself.
 PAIR_WEIGHT = 0.6
-#: Stands for the word before a text's first.
-START = 0x5851F42D4C957F2D
+#: Each pair of words counts so much more often than it occurs.
+PAIR_PRIOR = 0.01
+#: Stands before a text's first word and after its last.
+BOUNDARY = np.uint64(0x5851F42D4C957F2C)
 
 
 @dataclass
 class Models:
-    """``unseen``: an unseen word's loss in the target and the background. ``held``: sorted keys of the most frequent words and
-    pairs, with the changes of both losses in ``held_changes``. ``others``: (key, target, background) of all others."""
+    """``held``: sorted keys of the most frequent words and pairs, with their terms in the target's and the background's loss in
+    ``held_terms``. ``others``: (key, n, n_target) of all others. ``words``: the size of the vocabulary. ``sizes``: words in the target's texts and in all."""
 
-    unseen: np.ndarray
+    words: int
+    sizes: tuple[int, int]
     held: np.ndarray
-    held_changes: np.ndarray
+    held_terms: np.ndarray
     others: DataFrame
 
+    def terms(self) -> list[Column]:
+        """The terms of a row's word or pair in the loss of the target and of the background.
 
-def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and hash of each word, and the hash of the word before."""
-    starts, ends, rows = find_words(data, bounds, ALPHANUMERIC)
-    words = hash_words(data, starts, ends).view(np.int64)
-    before = np.full(len(words), START)
-    before[1:] = np.where(rows[1:] == rows[:-1], words[:-1], START)
-    return rows, words, before
+        A row without counts is a new word, or a pair as if found once in the background.
+        """
+        return _terms(self.words, self.sizes)
 
 
-def _pair(before, word):
-    """The key of a pair, from arrays."""
-    return before << 1 ^ word
+def _terms(words: int, sizes: tuple[int, int]) -> list[Column]:
+    is_pair = F.col("key").bitwiseAND(1) == 1
+    terms = []
+    for name, size, once in (("n_target", sizes[0], 0), ("n", sizes[1], 1)):
+        pair = -PAIR_WEIGHT * F.log(F.coalesce(name, F.lit(once)) + PAIR_PRIOR)
+        n = F.coalesce(name, F.lit(0))
+        alone = -(1 - PAIR_WEIGHT) * F.log((n + 1) / F.lit(float(size + words + 1)))
+        terms.append(F.when(is_pair, pair).otherwise(alone + PAIR_WEIGHT * F.log(n + PAIR_PRIOR * (words + 1))))
+    return terms
+
+
+def _keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and key of every word and pair of the rings."""
+    starts, ends, rows = find_words(data, bounds, ALPHANUMERIC)
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    words = np.insert(hash_words(data, starts, ends) & ~np.uint64(1), first, BOUNDARY)
+    rows = np.insert(rows, first, rows[first])
+    after = np.append(words[1:], BOUNDARY)  # a text's last word stands before the next one's boundary
+    pairs = mixed(words * GOLDEN + after) | np.uint64(1)
+    return np.concatenate([rows, rows]), np.concatenate([words, pairs]).view(np.int64)
 
 
 def _frequent(counts: DataFrame, most: int) -> int:
@@ -68,56 +90,37 @@ def _frequent(counts: DataFrame, most: int) -> int:
     return lowest if lowest is not None else (1 << 63) - 1
 
 
-def count_pairs(texts: DataFrame, target: str) -> DataFrame:
-    """(before, word, n, n_target): the occurrences of each pair in all texts and in the target's."""
+def count_keys(texts: DataFrame, target: str) -> DataFrame:
+    """(key, n, n_target): the occurrences of each word and pair in all texts and in the target's."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             belongs = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for first, data, bounds in text_blocks(batch.column(0)):
-                rows, words, before = _words(data, bounds)
-                _, at, which = np.unique(_pair(before, words), return_index=True, return_inverse=True)
+                rows, keys = _keys(data, bounds)
+                keys, which = np.unique(keys, return_inverse=True)
                 n, n_target = np.bincount(which), np.bincount(which, belongs[first + rows]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[at], words[at], n, n_target)], ["before", "word", "n", "n_target"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, n, n_target)], ["key", "n", "n_target"])
 
-    counts = texts.select("text", target).mapInArrow(counted, "before long, word long, n long, n_target long")
-    return counts.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    counts = texts.select("text", target).mapInArrow(counted, "key long, n long, n_target long")
+    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
 
 def fit(texts: DataFrame, target: str, held: int = HELD) -> Models:
     """Both models from ``texts`` (text, and a boolean ``target``: whether it also belongs to the target corpus)."""
-    pairs = stored(count_pairs(texts, target), "pair-counts")
-    sums = [F.sum("n").alias("n"), F.sum("n_target").alias("n_target")]
-    words = stored(pairs.groupBy("word").agg(*sums), "word-counts")
-    distinct, n, n_target = words.agg(F.count(F.lit(1)), *[F.coalesce(x, F.lit(0)) for x in sums]).first()
-    # each word counts once more than it occurs, and so does an unseen one
-    sizes = {"n_target": n_target + distinct + 1, "n": n + distinct + 1}
-
-    first = pairs.where(F.col("before") == START).groupBy(F.col("before").alias("word")).agg(*sums)
-    earlier = words.union(first).select(F.col("word").alias("before"), F.col("n").alias("before_n"), F.col("n_target").alias("before_n_target"))
-    own = words.select("word", F.col("n").alias("word_n"), F.col("n_target").alias("word_n_target"))
-
-    def change(name: str):
-        after = F.col(name) / F.greatest(F.col(f"before_{name}"), F.lit(1))
-        alone = (F.col(f"word_{name}") + 1) / F.lit(float(sizes[name]))
-        return -F.log1p(PAIR_WEIGHT / (1 - PAIR_WEIGHT) * after / alone)
-
-    key = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
-    of_pairs = pairs.join(earlier, "before").join(own, "word").select(key.alias("key"), "n", change("n_target").alias("target"), change("n").alias("background"))
-    of_words = words.select(F.col("word").alias("key"), "n", -F.log1p("n_target"), -F.log1p("n"))
-    changes = stored(of_pairs.union(of_words), "loss-changes")
-
-    least = _frequent(changes, held)
-    frequent = changes.where(F.col("n") >= least).orderBy("key").toArrow()
-    return Models(
-        -np.log((1 - PAIR_WEIGHT) / np.array([sizes["n_target"], sizes["n"]], float)), frequent["key"].to_numpy(),
-        np.stack([frequent["target"].to_numpy(), frequent["background"].to_numpy()], axis=1).reshape(-1, 2),
-        changes.where(F.col("n") < least).select("key", "target", "background"),
-    )
+    is_word = F.col("key").bitwiseAND(1) == 0
+    counts = stored(count_keys(texts, target).where(is_word | (F.col("n") > 1) | (F.col("n_target") > 0)), "word-counts")
+    words, *sizes = counts.where(is_word).agg(F.count(F.lit(1)), *[F.coalesce(F.sum(name), F.lit(0)) for name in ("n_target", "n")]).first()
+
+    least = _frequent(counts, held)
+    target_term, background_term = _terms(words, sizes)
+    frequent = counts.where(F.col("n") >= least).select("key", target_term.alias("target"), background_term.alias("background")).toArrow().sort_by("key")
+    terms = np.stack([frequent["target"].to_numpy(), frequent["background"].to_numpy()], axis=1).reshape(-1, 2)
+    return Models(words, tuple(sizes), frequent["key"].to_numpy(), terms, counts.where(F.col("n") < least))
 
 
 def score(documents: DataFrame, models: Models) -> DataFrame:
-    """``documents`` without their text, with ``n_words``, ``target_loss``, ``background_loss`` (means per word) and their ``difference``.
+    """``documents`` without their text, with ``n_words``, ``target_loss``, ``background_loss`` (means per word, the last boundary included) and their ``difference``.
 
     A text without words, or a null one, has no losses: the three columns are null.
     """
@@ -127,25 +130,24 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
     added = {"n_words": F.lit(0).cast("long"), target: F.lit(0.0), background: F.lit(0.0), others: F.array().cast("array<long>")}
     schema = own.select(*names).withColumns(added).schema
 
-    held, held_changes = models.held, models.held_changes
+    held, held_terms = models.held, models.held_terms
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, total = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, 2))
             left, left_rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, data, bounds in text_blocks(batch.column("text")):
-                rows, words, before = _words(data, bounds)
+                rows, keys = _keys(data, bounds)
                 part = slice(first, first + len(bounds) - 1)
-                n[part] = np.bincount(rows, minlength=len(bounds) - 1)
-                for keys in (words, _pair(before, words)):
-                    known = np.zeros(len(keys), bool)
-                    if len(held):
-                        at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
-                        known = held[at] == keys
-                        for i in (0, 1):
-                            total[part, i] += np.bincount(rows[known], held_changes[at[known], i], len(bounds) - 1)
-                    left.append(keys[~known])
-                    left_rows.append(first + rows[~known])
+                n[part] = np.maximum(np.bincount(rows, minlength=len(bounds) - 1) // 2 - 1, 0)
+                known = np.zeros(len(keys), bool)
+                if len(held):
+                    at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+                    known = held[at] == keys
+                    for i in (0, 1):
+                        total[part, i] += np.bincount(rows[known], held_terms[at[known], i], len(bounds) - 1)
+                left.append(keys[~known])
+                left_rows.append(first + rows[~known])
             keys, rows = np.concatenate(left), np.concatenate(left_rows)
             order = np.argsort(rows, kind="stable")
             cuts = np.searchsorted(rows[order], np.arange(batch.num_rows + 1)).astype(np.int32)
@@ -155,12 +157,12 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
     # stored, so that each row keeps its number
     sums = stored(own.mapInArrow(summed, schema).withColumn(row, F.monotonically_increasing_id()), "text-losses")
     rest = (
-        sums.select(F.col(row).alias("of"), F.explode(others).alias("key")).join(models.others, "key")
-        .groupBy("of").agg(F.sum("target").alias("rest_target"), F.sum("background").alias("rest_background"))
+        sums.select(F.col(row).alias("of"), F.explode(others).alias("key")).join(models.others, "key", "left")
+        .groupBy("of").agg(*[F.sum(term).alias(name) for term, name in zip(models.terms(), ("rest_target", "rest_background"))])
     )
     rest = rest.select(F.struct("*").alias("rest"))
     joined = sums.drop(others).join(rest, F.col(row) == F.col("rest.of"), "left")
-    loss = lambda i, name, more: F.when(F.col("n_words") > 0, float(models.unseen[i]) + (F.col(name) + F.coalesce(F.col(f"rest.{more}"), F.lit(0.0))) / F.col("n_words"))
+    loss = lambda name, more: F.when(F.col("n_words") > 0, (F.col(name) + F.coalesce(F.col(f"rest.{more}"), F.lit(0.0))) / (F.col("n_words") + 1))
     return joined.select(
-        *names, "n_words", loss(0, target, "rest_target").alias("target_loss"), loss(1, background, "rest_background").alias("background_loss")
+        *names, "n_words", loss(target, "rest_target").alias("target_loss"), loss(background, "rest_background").alias("background_loss")
     ).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

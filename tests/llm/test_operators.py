@@ -234,16 +234,19 @@ def test_domain_scores_count_every_word_and_pair(spark, documents, texts):
     """Rare words and pairs count like frequent ones, whichever of them the tasks hold."""
     word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     own = [word.findall(lowered(text or "")) for text in texts]
+    ring = lambda words: list(zip([None, *words], [*words, None]))
     single, pairs = [Counter(), Counter()], [Counter(), Counter()]
     for i, words in enumerate(own):
         for side in ([0, 1] if i % 2 else [1]):
-            single[side].update([*words, *[None] * bool(words)])
-            pairs[side].update(zip([None, *words], words))
-    distinct = len(single[1]) - 1
-    sizes = [sum(n for w, n in counts.items() if w is not None) + distinct + 1 for counts in single]
+            if words:
+                single[side].update([None, *words])
+                pairs[side].update(ring(words))
+    distinct = len(single[1]) + 1
 
     def loss(side, before, w):
-        return -np.log(0.6 * pairs[side][before, w] / max(single[side][before], 1) + 0.4 * (single[side][w] + 1) / sizes[side])
+        alone = (single[side][w] + 1) / (single[side].total() + distinct)
+        n = max(pairs[side][before, w], side)  # a new pair counts as found once in the background
+        return -0.4 * np.log(alone) - 0.6 * np.log((n + 0.01) / (single[side][before] + 0.01 * distinct))
 
     new = "neverseen " + " ".join(own[20])
     more = documents.select("doc_id", "text").union(spark.createDataFrame([(None, new), (None, new)], "doc_id long, text string"))
@@ -255,7 +258,7 @@ def test_domain_scores_count_every_word_and_pair(spark, documents, texts):
             words = word.findall(new) if row.doc_id is None else own[row.doc_id]
             assert row.n_words == len(words)
             for side, got in enumerate((row.target_loss, row.background_loss)):
-                assert got == (pytest.approx(np.mean([loss(side, a, b) for a, b in zip([None, *words], words)])) if words else None)
+                assert got == (pytest.approx(np.mean([loss(side, a, b) for a, b in ring(words)])) if words else None)
 
 
 def test_empty_tables(spark, documents):
@@ -263,5 +266,6 @@ def test_empty_tables(spark, documents):
     sized = with_sizes(none)
     frames = [drop_repeated_lines(none), near_copy_groups(none), drop_repeated_passages(none), draw(sized, source_targets(sized, (1,), 1.5, 2))]
     model = toxicity.train(none, none.selectExpr("doc_id", "count as toxic"))
+    frames += [domain_scores.score(none, domain_scores.fit(none.selectExpr("text", "true as good"), "good"))]
     frames += [toxicity.score(none, model), find_leaks(documents, spark.createDataFrame([], "item_id long, text string")).where("size(leaks) > 0")]
     assert [frame.count() for frame in frames] == [0] * len(frames)
