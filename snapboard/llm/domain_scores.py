@@ -14,7 +14,7 @@ their terms in place; a text's other words and pairs are joined with the rest of
 a frequent key, and no task holds what grows with the corpus. Pairs found once, and not in the target, are most of
 all pairs. They are what a pair without a row means, so they aren't kept.
 
-Words and pairs are told apart by 63-bit hashes; one more bit tells words from pairs.
+Words and pairs are told apart by 63-bit hashes; one more bit tells words from pairs. Texts are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapboard.llm.frames import free_name
+from snapboard.llm.frames import free_name, shuffles_freed
 from snapboard.llm.words import ALPHANUMERIC, GOLDEN, find_words, hash_words, mixed, text_blocks
 from snapboard.session import stored
 
@@ -109,7 +109,8 @@ def count_keys(texts: DataFrame, target: str) -> DataFrame:
 def fit(texts: DataFrame, target: str, held: int = HELD) -> Models:
     """Both models from ``texts`` (text, and a boolean ``target``: whether it also belongs to the target corpus)."""
     is_word = F.col("key").bitwiseAND(1) == 0
-    counts = stored(count_keys(texts, target).where(is_word | (F.col("n") > 1) | (F.col("n_target") > 0)), "word-counts")
+    with shuffles_freed(texts.sparkSession):
+        counts = stored(count_keys(texts, target).where(is_word | (F.col("n") > 1) | (F.col("n_target") > 0)), "word-counts")
     words, *sizes = counts.where(is_word).agg(F.count(F.lit(1)), *[F.coalesce(F.sum(name), F.lit(0)) for name in ("n_target", "n")]).first()
 
     least = _frequent(counts, held)
@@ -126,43 +127,52 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
     """
     own = documents.drop("n_words", "target_loss", "background_loss", "difference")
     names = [name for name in own.columns if name != "text"]
-    row, others, target, background = (free_name(name, own) for name in ("row", "others", "target", "background"))
-    added = {"n_words": F.lit(0).cast("long"), target: F.lit(0.0), background: F.lit(0.0), others: F.array().cast("array<long>")}
-    schema = own.select(*names).withColumns(added).schema
+    text_id, others, target, background, more = (free_name(name, own) for name in ("text_id", "others", "target", "background", "more"))
+    own = own.withColumn(text_id, F.xxhash64("text"))
+    added = {"n_words": F.lit(0).cast("long"), target: F.lit(0.0), background: F.lit(0.0), others: F.lit(0).cast("long")}
+    schema = own.select(*names, text_id).withColumns(added).schema
 
     held, held_terms = models.held, models.held_terms
 
+    def found(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are held, and where."""
+        if not len(held):
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+        return held[at] == keys, at
+
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, total = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, 2))
-            left, left_rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            n, left, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, 2))
             for first, data, bounds in text_blocks(batch.column("text")):
                 rows, keys = _keys(data, bounds)
-                part = slice(first, first + len(bounds) - 1)
-                n[part] = np.maximum(np.bincount(rows, minlength=len(bounds) - 1) // 2 - 1, 0)
-                known = np.zeros(len(keys), bool)
-                if len(held):
-                    at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
-                    known = held[at] == keys
-                    for i in (0, 1):
-                        total[part, i] += np.bincount(rows[known], held_terms[at[known], i], len(bounds) - 1)
-                left.append(keys[~known])
-                left_rows.append(first + rows[~known])
-            keys, rows = np.concatenate(left), np.concatenate(left_rows)
-            order = np.argsort(rows, kind="stable")
-            cuts = np.searchsorted(rows[order], np.arange(batch.num_rows + 1)).astype(np.int32)
-            columns = [pa.array(n), pa.array(total[:, 0]), pa.array(total[:, 1]), pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[order]))]
+                known, at = found(keys)
+                size, part = len(bounds) - 1, slice(first, first + len(bounds) - 1)
+                n[part] = np.maximum(np.bincount(rows, minlength=size) // 2 - 1, 0)
+                left[part] = np.bincount(rows[~known], minlength=size)
+                for i in (0, 1):
+                    total[part, i] = np.bincount(rows[known], held_terms[at[known], i], size)
+            # texts that need no other terms, such as all empty ones, are spread over the join's tasks
+            spread = mixed(np.arange(batch.num_rows, dtype=np.uint64)).view(np.int64)
+            ids = np.where(left > 0, batch.column(text_id).to_numpy(), spread)
+            columns = [pa.array(x) for x in (ids, n, total[:, 0], total[:, 1], left)]
             yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in names], *columns], schema.names)
 
-    # stored, so that each row keeps its number
-    sums = stored(own.mapInArrow(summed, schema).withColumn(row, F.monotonically_increasing_id()), "text-losses")
-    rest = (
-        sums.select(F.col(row).alias("of"), F.explode(others).alias("key")).join(models.others, "key", "left")
-        .groupBy("of").agg(*[F.sum(term).alias(name) for term, name in zip(models.terms(), ("rest_target", "rest_background"))])
-    )
-    rest = rest.select(F.struct("*").alias("rest"))
-    joined = sums.drop(others).join(rest, F.col(row) == F.col("rest.of"), "left")
-    loss = lambda name, more: F.when(F.col("n_words") > 0, (F.col(name) + F.coalesce(F.col(f"rest.{more}"), F.lit(0.0))) / (F.col("n_words") + 1))
+    def unheld(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, data, bounds in text_blocks(batch.column(1)):
+                rows, keys = _keys(data, bounds)
+                known, _ = found(keys)
+                order = np.argsort(rows[~known], kind="stable")
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first + rows[~known][order]]), pa.array(keys[~known][order])], ["of", "key"])
+
+    # means, so that a text found several times has the same terms as one found once
+    means = [F.avg(term).alias(name) for term, name in zip(models.terms(), ("rest_target", "rest_background"))]
+    rest = own.select(text_id, "text").mapInArrow(unheld, "of long, key long").join(models.others, "key", "left").groupBy("of").agg(*means)
+    joined = own.mapInArrow(summed, schema).join(rest.select(F.struct("*").alias(more)), F.col(text_id) == F.col(f"{more}.of"), "left")
+    mean = lambda name: F.coalesce(F.col(f"{more}.{name}"), F.lit(0.0))
+    loss = lambda held, rest: F.when(F.col("n_words") > 0, (F.col(held) + F.col(others) * mean(rest)) / (F.col("n_words") + 1))
     return joined.select(
         *names, "n_words", loss(target, "rest_target").alias("target_loss"), loss(background, "rest_background").alias("background_loss")
     ).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: So many ids (16 MB) may go to every task.
@@ -30,3 +33,18 @@ def join_side(ids: DataFrame) -> DataFrame:
     """``ids`` as one side of a join with texts: sent to every task if they are few, so that the texts stay
     where they are, and shuffled otherwise. They are counted, so they should be a stored table."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffle files of each query in the block as soon as it ends, not when the session gets to it.
+
+    For large steps whose results are written and read back.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
