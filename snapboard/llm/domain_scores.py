@@ -32,7 +32,7 @@ from snapboard.llm.words import ALPHANUMERIC, GOLDEN, find_words, hash_words, mi
 from snapboard.session import stored
 
 #: Words and pairs whose terms every task holds.
-HELD = 1 << 21
+HELD = 1 << 20
 #: Weight of a word's loss after the word before it, against that of the word by itself.
 PAIR_WEIGHT = 0.6
 #: Each pair of words counts so much more often than it occurs.
