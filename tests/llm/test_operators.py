@@ -250,13 +250,14 @@ def test_domain_scores_count_every_word_and_pair(spark, documents, texts):
 
     new = "neverseen " + " ".join(own[20])
     more = documents.select("doc_id", "text").union(spark.createDataFrame([(None, new), (None, new)], "doc_id long, text string"))
+    more = more.selectExpr("*", "'own' as text_id", "'own' as more", "'own' as key", "'own' as of", "'own' as others", "'own' as n_words")
     for held in (0, 40, 1 << 20):
         models = domain_scores.fit(documents.selectExpr("text", "doc_id % 2 = 1 as good"), "good", **{"held": held} if held < 1 << 20 else {})
         rows = domain_scores.score(more, models).collect()
         assert len(rows) == len(texts) + 2
         for row in rows:
             words = word.findall(new) if row.doc_id is None else own[row.doc_id]
-            assert row.n_words == len(words)
+            assert row.n_words == len(words) and {row.text_id, row.more, row.key, row.of, row.others} == {"own"}
             for side, got in enumerate((row.target_loss, row.background_loss)):
                 assert got == (pytest.approx(np.mean([loss(side, a, b) for a, b in ring(words)])) if words else None)
 
