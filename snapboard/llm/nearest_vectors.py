@@ -7,7 +7,8 @@ drops what can't be among the best, and reads the exact vectors in the order of
 their bounds until no bound is above the kth best product found. The blocks' answers are merged.
 
 Queries are dealt into blocks as well, and each pair of blocks is one piece of work of
-fixed size, so neither side is ever held whole.
+bounded size, so neither side is ever held whole. Since every block is sent a copy of the queries, blocks of
+many vectors are larger, up to a fixed size.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4096
+#: From so many blocks on, blocks get larger, up to so many components.
+BLOCKS = 64
+COMPONENTS = 1 << 22
+#: So many bounds of products are held at once.
+BOUNDS = 1 << 24
 CELLS = 32
 
 
@@ -54,10 +60,18 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
     """(query id, id, product) of each query's k largest products in a block, ties to the smaller id."""
     low = rows.min(axis=0)
     width = (rows.max(axis=0) - low) // CELLS + 1
-    cells = (rows - low) // width
+    cells = ((rows - low) // width).T.astype(np.float64)
+    at_once = max(1, BOUNDS // len(rows))
+    for first in range(0, len(queries), at_once):
+        some = slice(first, first + at_once)
+        yield from _search_cells(queries[some], query_ids[some], rows, ids, k, low, width, cells)
+
+
+def _search_cells(
+    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, low: np.ndarray, width: np.ndarray, cells: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
     # a product lies between that with the cells' lower corner and ``spread`` more
-    steps = queries * width
-    corner = (queries @ low)[:, None] + steps.astype(np.float64) @ cells.T.astype(np.float64)
+    corner = (queries @ low)[:, None] + (queries * width).astype(np.float64) @ cells
     rise, fall = np.maximum(queries * (width - 1), 0).sum(axis=1), np.minimum(queries * (width - 1), 0).sum(axis=1)
     for query, query_id, bounds, up, down in zip(queries, query_ids, corner, rise, fall):
         own = ids != query_id
@@ -88,12 +102,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     vectors = vectors.select("vec_id", "vector").distinct()
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    parts = lambda rows: max(1, -(-rows // BLOCK))
-    blocks = parts(vectors.count())
+    parts = lambda rows, size=BLOCK: max(1, -(-rows // size))
+    rows, components = vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    blocks = max(min(parts(rows), BLOCKS), parts(components, COMPONENTS))
     # most vectors have one length, so queries are sent to each block by its number rather than by the length alone
     number = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    asked = _blocks(queries, "q", parts(queries.count())).withColumn("block", number).repartition("size", "block")
-    pairs = asked.join(_blocks(vectors, "v", blocks), ["size", "block"])
+    asked = _blocks(queries, "q", parts(queries.count())).withColumn("block", number)
+    # Spark takes the copies of the queries for a single one, and would gather them all in the driver to broadcast them
+    pairs = asked.hint("merge").join(_blocks(vectors, "v", blocks), ["size", "block"])
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

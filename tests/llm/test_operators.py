@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from snapboard.llm import domain_scores, toxicity
+from snapboard.llm import domain_scores, nearest_vectors, toxicity
 from snapboard.llm.leaked_passages import find_leaks
 from snapboard.llm.mixture import draw, mixed_texts, number_rows, source_targets, with_sizes
 from snapboard.llm.near_copies import near_copy_groups
@@ -175,6 +175,22 @@ def test_nearest_vectors(spark):
     assert sorted(map(tuple, nearest(vectors, vectors.where("vec_id % 50 = 0 and vec_id < 900")).collect())) == wanted
 
 
+def test_queries_of_nearest_vectors_are_not_broadcast(spark, monkeypatch, capsys, tmp_path):
+    for name, value in {"BLOCK": 16, "BLOCKS": 4, "COMPONENTS": 200, "BOUNDS": 90}.items():
+        monkeypatch.setattr(nearest_vectors, name, value)
+    matrix = np.random.default_rng(5).integers(-99, 99, (300, 4))
+    spark.createDataFrame([(i, row) for i, row in enumerate(matrix.tolist())], "vec_id long, vector array<long>").write.parquet(f"{tmp_path}/vectors")
+    vectors = spark.read.parquet(f"{tmp_path}/vectors")  # Spark knows that this table is small
+    found = nearest(vectors, vectors.where("vec_id % 10 = 0"), k=2)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    wanted = []
+    for i in range(0, 300, 10):
+        order = [j for j in np.lexsort((np.arange(300), -(matrix @ matrix[i]))) if j != i][:2]
+        wanted += [(i, n + 1, int(j), int(matrix[j] @ matrix[i])) for n, j in enumerate(order)]
+    assert sorted(map(tuple, found.collect())) == wanted
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi <|x"), (1, 2, "bob", None), (1, 3, "ann", "bye"), (2, 0, "system", "alone"), (None, 0, "ann", "x")]
     turns += [(3, i, "ab"[i % 2], str(i)) for i in range(2000)]
