@@ -129,6 +129,18 @@ def test_snapshot_append_replaces_whole_minutes(spark, data_root):
     assert not got.duplicated(["discord_id", "ei_name", "timestamp"]).any()
 
 
+def test_history_is_not_shuffled_to_replace_minutes(spark, data_root, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10k")  # the tables count as large
+    try:
+        jobs.snapshot_append(spark, f"{data_root}/sf0.001").explain()
+    finally:
+        spark.conf.set(setting, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def strip(v):
     return "" if v is None else v.strip()
 

@@ -77,6 +77,19 @@ def test_one_value_in_all_rows_is_spread(skewed):
     assert {r.r for r in with_rank(same, ["v"], name="r").select("r").distinct().collect()} == {1}
 
 
+def test_places_are_joined_without_moving_the_rows(skewed, capsys):
+    # a limit between the size of the few places and that of the rows
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark, before = skewed.sparkSession, skewed.sparkSession.conf.get(setting)
+    spark.conf.set(setting, "24k")
+    try:
+        with_position(skewed.withColumn("text", F.sha2(F.col("id").cast("string"), 512)), [desc("v"), asc("id")], by=["grp"]).explain()
+    finally:
+        spark.conf.set(setting, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_no_rows(skewed):
     assert with_position(skewed.where("id < 0"), ["v"]).count() == 0
     assert with_rank(skewed.where("id < 0"), ["v"]).count() == 0
