@@ -15,7 +15,7 @@ from snapboard.plans.competition import Competition
 from snapboard.session import run_folder, stored, temporary_tables
 from snapboard.settings import utc
 from snapboard.sources import store
-from snapboard.sources.tables import SNAPSHOT_SCHEMA
+from snapboard.sources.tables import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from snapboard.streaming.window_gains import gains_batch, read_windows
 
 
@@ -157,6 +157,20 @@ def test_every_table_of_the_website_is_published(spark, data_root):
     assert read("leaderboard").count() == comp.scores.count() and read("data_freshness").count() == 1
 
 
+def test_the_website_does_not_write_the_history_again(spark, data_root, monkeypatch):
+    written = []
+
+    def keep(df, job):
+        kept = stored(df, job)
+        if df.columns == SNAPSHOT_COLUMNS:
+            written.append(kept.select("timestamp").distinct().count())
+        return kept
+
+    monkeypatch.setattr(jobs, "stored", keep)
+    jobs.site_publish(spark, f"{data_root}/sf0.001")
+    assert written == [1]  # the baseline's poll
+
+
 def test_display_board_formats_every_row_of_the_board(spark, data_root):
     folder = f"{data_root}/sf0.001"
     shown = {(row.discord_id, row.ei_name): row for row in queries.display_board(spark, folder).collect()}
